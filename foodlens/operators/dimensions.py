@@ -1,0 +1,26 @@
+"""Sizing small dimension tables before a join.
+
+Dimensions (country codes, income groups, map shapes) are joined to fact
+tables that can be very large.  A dimension is broadcast only after its row
+count has been checked against a bound; a larger one is left to a shuffle
+join, which adaptive execution may still turn into a broadcast at runtime.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# Up to this many rows a dimension is shipped to every executor.  Country
+# dimensions hold a few hundred rows, so the bound leaves ample room while
+# keeping a broadcast far below executor memory.
+DIMENSION_MAX_ROWS = 200_000
+
+
+def small_side(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
+    the table turns out to be large.
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
