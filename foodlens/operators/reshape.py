@@ -17,21 +17,20 @@ def unpivot_years(df: DataFrame, ids: Sequence[str],
     """Wide year columns to long rows ``(*ids, year, value)``.
 
     ``year_columns`` maps each wide column to its integer year.  Null cells are
-    kept as null values.  ``value_expr`` optionally converts each cell (for
-    example text to number) before the unpivot, so the conversion runs once
-    per cell inside the same code-generated stage.
+    kept as null values.  ``value_expr`` optionally converts the cell (for
+    example text to number); it is applied once to the long value column, so
+    the generated code stays small however many year columns there are.  The
+    wide columns are named by their year for the unpivot, so the year is read
+    back from the name.
     """
-    names = list(year_columns)
     wide = df.select(*[quoted(c) for c in ids],
-                     *[(value_expr(quoted(c)) if value_expr else quoted(c)).alias(c)
-                       for c in names])
-    long = wide.unpivot([quoted(c) for c in ids], [quoted(c) for c in names],
-                        "_column", value_name)
-    year = F.lit(None).cast("int")
-    for name, yr in year_columns.items():
-        year = F.when(F.col("_column") == name, F.lit(yr)).otherwise(year)
-    return long.select(*[quoted(c) for c in ids], year.alias("year"),
-                       F.col(value_name))
+                     *[quoted(c).alias(str(year)) for c, year in year_columns.items()])
+    long = wide.unpivot([quoted(c) for c in ids],
+                        [quoted(str(y)) for y in year_columns.values()],
+                        "_year", "_cell")
+    value = value_expr(F.col("_cell")) if value_expr else F.col("_cell")
+    return long.select(*[quoted(c) for c in ids],
+                       F.col("_year").cast("int").alias("year"), value.alias(value_name))
 
 
 def year_columns(columns: Sequence[str], prefix: str = "y") -> dict[str, int]:
