@@ -451,3 +451,82 @@ def export_restriction_chart(spark: SparkSession, tables_dir: str,
     table = commodities.export_restrictions(_t(spark, tables_dir, "landed_lines"))
     return publish_chart(table, chart_path(spark, "ifpri_restriction", out_dir),
                          [F.col("Week")])
+
+
+# -------------------------------------------------------------- refresh --
+
+REFRESH_CHARTS = ["ipc_data", "ipc_phase_2", "ipc_phase_3", "ipc_phase_4", "ipc_phase_5",
+                  "ipc_phase_3plus", "stunting_top_countries_bar", "food_share_chart",
+                  "food_commodity_chart", "ifpri_restriction", "potash_map"]
+
+
+def refresh_charts(spark: SparkSession, tables_dir: str,
+                   run_time: datetime | None = None,
+                   out_dir: str | None = None) -> DataFrame:
+    """The full refresh: publish the page's eleven chart files, then append
+    ``run_time`` to the update log.
+
+    The analysis records are read once: the latest table is checkpointed and
+    both the live table and its rankings come from it.  All files are written
+    by one job and each replaces its earlier version in a single rename.  The
+    log entry is written only after every file is in place, under a name made
+    from ``run_time``, so a rerun after a failure rewrites the files and logs
+    the run once.  Returns one row per published file with its row count.
+    """
+    run_time = run_time or datetime.now().replace(microsecond=0)
+    t = lambda name: _t(spark, tables_dir, name)
+    latest = phases.phase_analyses_latest(t("analysis_records"), t("country_codes")) \
+        .checkpoint()
+    table = phases.live_phase_table(latest)
+    countries = t("country_codes")
+    shapes = country_plans.map_shapes(t("map_shapes"))
+    gdp = outlook.gdp_latest(t("weo_extract"))
+    charts = {
+        "ipc_data": (table, [F.col("iso_code").asc_nulls_first()], None),
+        **_ranking_charts(phases.phase_rankings(table)),
+        "stunting_top_countries_bar": (
+            indicators.top_countries_with_benchmark(t("wdi_extract"), countries),
+            [F.col("rank")], None),
+        "food_share_chart": (
+            spending.food_share_chart(spending.pooled_food_share(t("workbook_cells"), countries),
+                                      gdp, t("income_groups")),
+            [F.col("country")], None),
+        "food_commodity_chart": (commodities.commodity_chart(t("workbook_cells")),
+                                 [F.col("period")], None),
+        "ifpri_restriction": (commodities.export_restrictions(t("landed_lines")),
+                              [F.col("Week")], None),
+        "potash_map": (
+            fertilizer.dependence_on_shapes(
+                fertilizer.balance(t("fao_fertilizer"), countries), shapes, countries),
+            [F.col("iso_code").asc_nulls_first(), F.col("dependence")], None),
+    }
+    targets = {name: chart_path(spark, name, out_dir) for name in charts}
+    write_charts(charts, targets)
+    # Row counts read back from the files (header line excluded).
+    counts = (spark.read.text(list(targets.values()))
+              .select(F.regexp_replace(F.col("_metadata.file_name"), r"\.csv$", "")
+                      .alias("published"))
+              .groupBy("published")
+              .agg((F.count(F.lit(1)) - 1).cast("bigint").alias("rows"))
+              .checkpoint())
+    _append_update_log(spark, run_time, out_dir)
+    return counts
+
+
+def _append_update_log(spark: SparkSession, run_time: datetime,
+                       out_dir: str | None) -> None:
+    """One log entry per run, named by its run time (rewriting it is a no-op)."""
+    from foodlens.sources.sinks import write_text_files
+    stamp = run_time.strftime("%Y-%m-%d %H:%M:%S")
+    key = run_time.strftime("%Y%m%dT%H%M%S")
+    lines = spark.range(0, 1, 1, 1).select(F.lit("log").alias("file"), F.lit(1).alias("line_no"),
+                                  F.lit(stamp).alias("line"))
+    target = f"{output_root(spark, out_dir)}/update_log/run-{key}.csv"
+    write_text_files(lines, {"log": target})
+
+
+def update_log(spark: SparkSession, out_dir: str | None = None) -> DataFrame:
+    """The refresh log: one ``run_time`` per successful refresh."""
+    folder = f"{output_root(spark, out_dir)}/update_log"
+    return spark.read.text(folder).select(
+        F.to_timestamp("value", "yyyy-MM-dd HH:mm:ss").alias("run_time"))

@@ -49,7 +49,7 @@ def csv_lines(df: DataFrame, order_by: Sequence[Column],
         F.row_number().over(Window.orderBy(*order_by)).alias("_row"),
         F.to_csv(F.struct(*[quoted(c) for c in columns]),
                  CHART_CSV_OPTIONS).alias("line"))
-    header = df.sparkSession.range(1).select(
+    header = df.sparkSession.range(0, 1, 1, 1).select(
         F.lit(0).alias("_row"), F.lit(csv_header(columns)).alias("line"))
     lines = header.unionByName(body.select("_row", "line"))
     return lines.select((F.col("_row") + 1).cast("int").alias("line_no"), "line")
@@ -105,6 +105,11 @@ def write_text_files(lines: DataFrame, targets: Mapping[str, str]) -> None:
     fs.delete(staging_path, True)
 
 
+def write_single_text_file(lines: DataFrame, target: str) -> None:
+    """Write ``(line_no, line)`` rows in order as the file ``target``."""
+    write_text_files(lines.withColumn("file", F.lit("single")), {"single": target})
+
+
 def _partition_escape(value: str) -> str:
     """Folder name Spark gives a partition value (keys here are plain names)."""
     return "".join(ch if ch.isalnum() or ch in "_-." else "%%%02X" % ord(ch)
@@ -132,9 +137,24 @@ def write_chart_csv(df: DataFrame, target: str, order_by: Sequence[Column],
 
 def write_charts(charts: Mapping[str, tuple[DataFrame, Sequence[Column],
                                             Sequence[str] | None]],
-                 targets: Mapping[str, str]) -> None:
-    """Write several chart tables as CSV files in one job."""
-    write_text_files(chart_file_lines(charts), targets)
+                 targets: Mapping[str, str], parallelism: int = 4) -> None:
+    """Write several chart tables as CSV files.
+
+    Each chart is its own small job (a plan per chart keeps adaptive
+    re-planning cheap); the jobs are submitted from a few threads so that
+    they share the cluster instead of queueing.  Every file is replaced in
+    one rename; an error in any chart is raised after all jobs finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(key):
+        df, order_by, columns = charts[key]
+        write_single_text_file(csv_lines(df, order_by, columns), targets[key])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = [pool.submit(write, key) for key in charts]
+    for result in results:
+        result.result()
 
 
 def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
