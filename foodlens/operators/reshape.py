@@ -77,7 +77,7 @@ def record_to_indicator_rows(df: DataFrame, record_col: str,
     record = F.col(record_col)
     names = F.array(*[F.lit(n) for n in indicators])
     return (df.select(*[F.col(c) for c in keep],
-                      record.getItem(country_key).alias("country"),
+                      F.try_element_at(record, F.lit(country_key)).alias("country"),
                       F.explode(names).alias("indicator"), record.alias("_record"))
             .select(*keep, "country", "indicator",
-                    F.col("_record").getItem(F.col("indicator")).alias("value")))
+                    F.try_element_at(F.col("_record"), F.col("indicator")).alias("value")))
