@@ -143,11 +143,12 @@ def decode_workbooks(files: DataFrame, sheets: Sequence[str] | None = None) -> D
     wanted = None if sheets is None else list(sheets)
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # One output frame per file, so a batch of large workbooks is never
+        # held decoded all at once.
         for batch in batches:
-            out = []
             for path, content in zip(batch["path"], batch["content"]):
-                out.extend(read_workbook(path, bytes(content), wanted))
-            yield pd.DataFrame(out, columns=["path", "sheet", "row_no", "cells"])
+                rows = read_workbook(path, bytes(content), wanted)
+                yield pd.DataFrame(rows, columns=["path", "sheet", "row_no", "cells"])
 
     return files.select("path", "content").mapInPandas(decode, GRID_SCHEMA)
 
