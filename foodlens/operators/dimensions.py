@@ -10,17 +10,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-# Up to this many rows a dimension is shipped to every executor.  Country
-# dimensions hold a few hundred rows, so the bound leaves ample room while
-# keeping a broadcast far below executor memory.
+# Up to this many rows, and this many bytes of row text, a dimension is
+# shipped to every executor.  Country dimensions hold a few hundred short
+# rows, so the bounds leave ample room while keeping a broadcast far below
+# executor memory; a table of long values (map polygons) fails the byte bound
+# long before the row bound.
 DIMENSION_MAX_ROWS = 200_000
+DIMENSION_MAX_BYTES = 64 * 1024 * 1024
 
 
-def small_side(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+def small_side(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS,
+               max_bytes: int = DIMENSION_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows whose JSON
+    text totals at most ``max_bytes``, else ``df``.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
     the table turns out to be large.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    row_text = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    size = (df.limit(max_rows + 1)
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.coalesce(F.sum(row_text), F.lit(0)).alias("bytes"))
+            .first())
+    fits = size["rows"] <= max_rows and size["bytes"] <= max_bytes
+    return F.broadcast(df) if fits else df
