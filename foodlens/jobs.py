@@ -445,6 +445,16 @@ def food_price_index_chart(spark: SparkSession, tables_dir: str,
                          [F.col("date")])
 
 
+def food_price_index_scrolly_chart(spark: SparkSession, tables_dir: str,
+                                   out_dir: str | None = None) -> DataFrame:
+    """The food price index from 2010 for the scrolling story; publishes
+    ``fao_fpi_scrolly``."""
+    table = commodities.food_price_index_chart(_t(spark, tables_dir, "landed_lines"),
+                                               "2010-01-01")
+    return publish_chart(table, chart_path(spark, "fao_fpi_scrolly", out_dir),
+                         [F.col("date")])
+
+
 def export_restriction_chart(spark: SparkSession, tables_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Weekly export restrictions by crisis; publishes ``ifpri_restriction``."""

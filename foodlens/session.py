@@ -6,8 +6,11 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall-clock for the landed naive timestamps,
 # adaptive execution for runtime join selection, partition coalescing and skew
-# splitting.
+# splitting, and streaming state kept in RocksDB on local disk (the payload
+# de-duplication holds one key per payload ever seen, which outgrows memory).
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
