@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from foodlens.functions.numbers import lenient_number
+from foodlens.operators.metrics import gdp_in_units
 from foodlens.operators.reshape import unpivot_years, year_columns
 
 NOTE_COLUMNS = ["weo_country_code", "country", "subject_notes",
@@ -49,8 +50,7 @@ def indicator_as_of(weo: DataFrame, target_year: int = 2022, min_year: int = 201
 def gdp_latest(weo: DataFrame, year: int = 2022, min_year: int = 2018) -> DataFrame:
     """GDP in US dollars and GDP per capita per country as of ``year``."""
     as_of = indicator_as_of(weo, year, min_year, [GDP, GDP_PER_CAPITA])
+    dollars = gdp_in_units(F.col("indicator"), F.col("value"))
     return as_of.groupBy("iso_code").agg(
-        (F.max(F.when(F.col("indicator") == GDP, F.col("value"))) * F.lit(1e9))
-        .alias("gdp"),
-        F.max(F.when(F.col("indicator") == GDP_PER_CAPITA, F.col("value")))
-        .alias("gdp_per_capita"))
+        F.max(F.when(F.col("indicator") == GDP, dollars)).alias("gdp"),
+        F.max(F.when(F.col("indicator") == GDP_PER_CAPITA, dollars)).alias("gdp_per_capita"))
