@@ -166,21 +166,24 @@ def check_records(records: DataFrame, countries: DataFrame) -> DataFrame:
     A record is valid when its country code is present and not blank, both
     period months parse as ``Mon yyyy`` and it has exactly five phases.
     """
-    distinct = records.dropDuplicates(["fetch_id", "pos"])
-    flat = flatten_analyses(distinct, countries)
+    # Copies of a record are identical, so they are dropped after flattening:
+    # the shuffle then carries typed fields and a phase count instead of
+    # long titles and the nested phases.
+    flat = (flatten_analyses(records, countries)
+            .withColumn("_phase_count", F.coalesce(F.size(F.col("phases")), F.lit(-1)))
+            .drop("phases"))
+    checked = flat.dropDuplicates(["fetch_id", "pos"])
     problems = F.array_compact(F.array(
         F.when(F.col("country").isNull() | (F.trim(F.col("country")) == ""),
                F.lit("missing country")),
         F.when(F.col("from_date").isNull(), F.lit("from is not a month")),
         F.when(F.col("to_date").isNull(), F.lit("to is not a month")),
-        F.when(F.coalesce(F.size(F.col("phases")), F.lit(-1)) != 5,
-               F.lit("phases do not hold five entries"))))
-    checked = flat.withColumn("_problems", problems)
-    return (checked
+        F.when(F.col("_phase_count") != 5, F.lit("phases do not hold five entries"))))
+    return (checked.withColumn("_problems", problems)
             .withColumn("status", F.when(F.size("_problems") == 0, F.lit(VALID))
                         .otherwise(F.lit(QUARANTINED)))
             .withColumn("reason", F.nullif(F.concat_ws("; ", "_problems"), F.lit("")))
-            .drop("_problems"))
+            .drop("_problems", "_phase_count"))
 
 
 QUARANTINE_COLUMNS = ["fetch_id", "pos", "analysis_id", "fetched_at", "landed_at",
