@@ -137,13 +137,14 @@ def write_chart_csv(df: DataFrame, target: str, order_by: Sequence[Column],
 
 def write_charts(charts: Mapping[str, tuple[DataFrame, Sequence[Column],
                                             Sequence[str] | None]],
-                 targets: Mapping[str, str], parallelism: int = 4) -> None:
+                 targets: Mapping[str, str], parallelism: int = 16) -> None:
     """Write several chart tables as CSV files.
 
     Each chart is its own small job (a plan per chart keeps adaptive
-    re-planning cheap); the jobs are submitted from a few threads so that
-    they share the cluster instead of queueing.  Every file is replaced in
-    one rename; an error in any chart is raised after all jobs finish.
+    re-planning cheap); the jobs are submitted from up to ``parallelism``
+    threads so that they share the cluster instead of queueing.  Every file
+    is replaced in one rename; an error in any chart is raised after all jobs
+    finish.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -151,7 +152,7 @@ def write_charts(charts: Mapping[str, tuple[DataFrame, Sequence[Column],
         df, order_by, columns = charts[key]
         write_single_text_file(csv_lines(df, order_by, columns), targets[key])
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(charts)))) as pool:
         results = [pool.submit(write, key) for key in charts]
     for result in results:
         result.result()
