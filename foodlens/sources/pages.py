@@ -66,14 +66,16 @@ def labelled_href(html: Column, label: str) -> Column:
     """``href`` of the element directly holding the first text node equal to
     ``label`` (exact, case-sensitive); null when there is none.
 
-    Pages are parsed in Arrow batches on the executors; a cheap JVM-side
-    ``contains`` check skips pages that cannot hold the label.
+    Pages are parsed in Arrow batches on the executors.  A cheap JVM-side
+    ``contains`` check replaces every page that cannot hold the label by a
+    null before the batch is built, so only candidate pages are shipped to
+    Python and parsed.
     """
     @F.pandas_udf("string")
     def find(pages: pd.Series) -> pd.Series:
         return pages.map(lambda h: _find_href(h, label))
 
-    return F.when(html.contains(label), find(html))
+    return find(F.when(html.contains(label), html))
 
 
 def download_link(html: Column, label: str, base_url: str) -> Column:
