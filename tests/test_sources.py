@@ -65,6 +65,7 @@ def test_snapshot_clean_rank_and_totals(spark):
 
 
 def test_payload_parsing_and_quarantine(spark):
+    # Made-up API payloads, some deliberately truncated or not JSON at all.
     payloads = spark.createDataFrame([
         (1, "AA", 2022, 200, '[{"country":"AA","population":"12","phase1_population_projected":3,'
                              '"extra":1,"projected_period_dates":"Jun 2022 - Aug 2022"},5,'
