@@ -111,6 +111,14 @@ def analysis_records_quarantine(spark: SparkSession,
     return phases.quarantined_records(saved)
 
 
+def analysis_records_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct landed records that fail validation, each with its reasons;
+    together with the ingested rows they hold every distinct record once."""
+    checked = phases.check_records(_t(spark, tables_dir, "analysis_records"),
+                                   _t(spark, tables_dir, "country_codes"))
+    return phases.quarantined_records(checked)
+
+
 def latest_analysis_per_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest analysis per country as each fetch would have published it."""
     return _per_fetch(spark, tables_dir)

@@ -1,6 +1,7 @@
 """Jobs whose result no single SQL statement states, checked against brute
-force over the same files: quantile ranks, the chart CSV format, and the full
-refresh against the jobs it publishes."""
+force over the same files: quantile ranks, the chart CSV format, the full
+refresh against the jobs it publishes, and the ingest's split of records into
+kept and rejected."""
 
 import csv
 import io
@@ -123,3 +124,23 @@ def test_refresh_files_equal_their_jobs_and_log_once(spark, data_dir):
         from_file = Counter(tuple(_cell(c) for c in row) for row in body)
         from_job = Counter(tuple(_value(v) for v in row) for row in job.collect())
         assert from_file == from_job, name
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_ingest_and_rejects_split_every_distinct_record_once(spark, data_dir, folder):
+    tables = _tables(data_dir, folder)
+    landed = {(r["fetch_id"], r["pos"]) for r in pq.read_table(
+        os.path.join(tables, "analysis_records.parquet"),
+        columns=["fetch_id", "pos"]).to_pylist()}
+    out_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    kept = [(r.fetch_id, r.pos) for r in jobs.analysis_records_ingest(
+        spark, tables, out_dir=out_dir).select("fetch_id", "pos").collect()]
+    rejected = jobs.analysis_records_rejected(spark, tables).collect()
+    dropped = [(r.fetch_id, r.pos) for r in rejected]
+    assert len(kept) == len(set(kept)) and len(dropped) == len(set(dropped))
+    assert set(kept) | set(dropped) == landed
+    assert not set(kept) & set(dropped)
+    assert all(r.reason for r in rejected)
+    saved = {(r.fetch_id, r.pos, r.reason) for r in
+             jobs.analysis_records_quarantine(spark, out_dir=out_dir).collect()}
+    assert saved == {(r.fetch_id, r.pos, r.reason) for r in rejected}
