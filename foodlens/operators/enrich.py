@@ -128,10 +128,11 @@ def add_resolved_country(df: DataFrame, countries: DataFrame, name_col: str,
     Only the distinct names of ``df`` are resolved and joined back.
     """
     resolved = resolve_country_names(df.select(F.col(name_col).alias("name")), countries)
-    side = resolved.select(F.col("name").alias("_res_name"),
-                           F.col("iso3").alias("_iso3"),
-                           F.col("continent").alias("_continent"),
-                           F.col("name_short").alias("_short"))
+    # One row per distinct spelling: far smaller than the rows it labels.
+    side = small_side(resolved.select(F.col("name").alias("_res_name"),
+                                      F.col("iso3").alias("_iso3"),
+                                      F.col("continent").alias("_continent"),
+                                      F.col("name_short").alias("_short")))
     fill = (lambda c: F.coalesce(c, F.lit(not_found))) if not_found is not None else (lambda c: c)
     return (df.join(side, df[name_col] == side["_res_name"], "left")
             .withColumn("iso_code", fill(F.col("_iso3")))
