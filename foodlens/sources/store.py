@@ -48,6 +48,13 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     return target
 
 
+def remove_version(spark: SparkSession, root: str, version: int) -> None:
+    """Delete snapshot ``version``; callers remove only versions they wrote."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(version_path(root, version))
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def read_latest(spark: SparkSession, root: str,
                 schema: StructType | None = None) -> DataFrame | None:
     """The newest complete snapshot, or ``None`` for a table not yet written."""

@@ -41,9 +41,13 @@ def best_of(rows: DataFrame) -> DataFrame:
 class LatestAnalysisTable:
     """A keyed table of the latest analysis per country, kept as versions."""
 
+    # Versions this object wrote that a replayed batch may still read.
+    KEEP_OWN_VERSIONS = 2
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: list[int] = []
 
     def stored(self, before_version: int | None = None) -> DataFrame:
         found = store.versions(self.spark, self.root)
@@ -86,4 +90,14 @@ class LatestAnalysisTable:
         base = self.stored(before_version=version)
         merged = best_of(base.unionByName(candidates.select(*STORED_COLUMNS)))
         store.write_version(merged, self.root, version)
+        self._retire_own_versions(version)
         return version
+
+    def _retire_own_versions(self, newest: int) -> None:
+        """Delete versions written earlier by this object, keeping the newest
+        few; versions from other runs are left alone."""
+        if newest not in self._written:
+            self._written.append(newest)
+        self._written.sort()
+        while len(self._written) > self.KEEP_OWN_VERSIONS:
+            store.remove_version(self.spark, self.root, self._written.pop(0))

@@ -107,3 +107,17 @@ def test_projection_stream_appends_each_record_once(spark, out_dir):
     assert sorted(tuple(r) for r in read_quarantine(spark, root).collect()) == [(3, 404), (4, 200)]
     rerun = run_projection_stream(spark, os.path.join(landing, "*"), root, checkpoint, 1)
     assert table_rows(rerun) == table_rows(expected)
+
+
+def test_latest_stream_keeps_only_its_newest_versions(spark, out_dir):
+    from foodlens.sources import store
+    countries = spark.createDataFrame(COUNTRIES, COUNTRY_SCHEMA)
+    recs = records(spark)
+    landing = os.path.join(out_dir, "landing")
+    pieces = land(spark, recs, landing, "landed_at")
+    assert pieces > 2
+    table_root, checkpoint = os.path.join(out_dir, "t"), os.path.join(out_dir, "c")
+    got = run_latest_stream(spark, os.path.join(landing, "*"), countries, table_root,
+                            checkpoint, max_files_per_trigger=1)
+    assert table_rows(got) == table_rows(phase_analyses_latest(recs, countries))
+    assert len(store.versions(spark, table_root)) == 2
