@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from foodlens.llm import exact_dedup, language_id, line_dedup, sentence_pieces, source_mix, token_counts, url_filter
+from foodlens.llm import embedding_dedup, exact_dedup, language_id, line_dedup, near_dedup, sentence_pieces, source_mix, token_counts, url_filter
 from foodlens.sources.tables import table_path
 
 
@@ -73,3 +73,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of every document, and the earlier line that it repeats."""
     return line_dedup.repeated_lines(_read(spark, tables_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which embeddings are near copies (cosine of 0.9 or more) and which stay."""
+    return embedding_dedup.near_vectors(_read(spark, tables_dir, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are near copies (85 % of their three-word shingles) and which stay."""
+    return near_dedup.near_duplicates(_read(spark, tables_dir, "documents"), words=3, percent=85)
