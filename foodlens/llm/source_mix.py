@@ -113,7 +113,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, key: str = "doc_id", source
 
 
 def mixed_order(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` sorted into the mix; keys must be unique."""
-    places = mix.select(F.col("doc_id").alias("_mixed_key"), F.col("slot").alias("_mixed_slot"), F.col("place").alias("_mixed_place"))
+    """The rows of ``docs`` sorted into the mix; rows with equal keys stay together."""
+    places = mix.groupBy(F.col("doc_id").alias("_mixed_key")).agg(F.min(F.struct("slot", "place")).alias("_mixed_place"))
     return (docs.join(places, F.col(key).eqNullSafe(F.col("_mixed_key")))
-            .orderBy("_mixed_slot", "_mixed_place").select(*[docs[f"`{c}`"] for c in docs.columns]))
+            .orderBy("_mixed_place").select(*[docs[f"`{c}`"] for c in docs.columns]))
