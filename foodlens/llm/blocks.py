@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ BIN_ROWS = 20_000  # rows that one call compares, over many keys
 
 
 def compare_blocks(rows: DataFrame, key: str, member: str, kernel: Callable, schema: str,
-                   most: int = MOST) -> DataFrame:
+                   most: int = MOST, bin_rows: int = BIN_ROWS) -> DataFrame:
     """Call ``kernel(table, left, right)`` so that any two rows of a key meet once.
 
     A key with over ``most`` rows is split by a hash of ``member`` into parts, and
@@ -31,7 +31,7 @@ def compare_blocks(rows: DataFrame, key: str, member: str, kernel: Callable, sch
             .withColumn("_single", F.col("_part") == F.col("_other"))
             .drop("_n", "_parts", "_other", "_part"))
     total = counts.agg(F.sum("_n")).first()[0] or 0
-    rows = rows.withColumn("_bin", F.pmod("_block", F.lit(total // BIN_ROWS + 1)))
+    rows = rows.withColumn("_bin", F.pmod("_block", F.lit(total // bin_rows + 1)))
 
     def compared(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()

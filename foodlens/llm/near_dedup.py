@@ -11,9 +11,9 @@ under that distance thus share a key, and most pairs beyond it do too.
 Links are confirmed on the full sets.  Texts with equal sets are collapsed first.
 Then each text is checked against the first text of each of its keys, which joins a
 group of copies with one check a copy; only texts that share a key and are still in
-different components are compared with each other, by blocks, and of those only
-pairs with close signatures are confirmed.  Large groups are thus never expanded
-into pairs.
+different components are compared with each other, by blocks: signatures first, then
+the full sets of texts with a close partner.  Only links leave a block, so large
+groups are never expanded into pairs.
 
 Words are what stands between ASCII white space, with A-Z lower-cased.  Texts with
 fewer words than a shingle have one shingle, all their words; texts without words
@@ -132,29 +132,73 @@ def _distance(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array((_signatures(left) != _signatures(right)).sum(axis=1) if len(left) else [], pa.int32())
 
 
-def _across(most: int, percent: int):
-    """Pairs with close signatures that are in different components, each at its first key."""
+def _close_pairs(table: pa.Table, most: int, percent: int):
+    """For two groups of rows that share a key: the row numbers of pairs with close
+    signatures that are in different components and have no earlier key in common."""
+    ids, sizes, parts, number = (table[c].to_numpy() for c in ("id", "n_shingles", "component_id", "key_no"))
+    signatures = _signatures(table["signature"])
+
+    def pairs(left: np.ndarray, right: np.ndarray):
+        for start in range(0, len(left), 64):
+            a = left[start:start + 64]
+            fits = parts[a][:, None] != parts[right]
+            small, large = np.minimum(sizes[a][:, None], sizes[right]), np.maximum(sizes[a][:, None], sizes[right])
+            fits &= 100 * small >= percent * large
+            if left is right:
+                fits &= ids[a][:, None] < ids[right]
+            i, j = np.nonzero(fits)
+            i, j = a[i], right[j]
+            for at in range(0, len(i), 50_000):
+                p, q = i[at:at + 50_000], j[at:at + 50_000]
+                close = (signatures[p] != signatures[q]).sum(axis=1) <= most
+                p, q = p[close], q[close]
+                first = first_shared(signatures[p], signatures[q]) == number[p]
+                if first.any():
+                    yield p[first], q[first]
+
+    return pairs
+
+
+def _with_partner(most: int, percent: int):
+    """Kernel: the texts that have a close partner at a key, once for each key."""
 
     def kernel(table: pa.Table):
-        ids, sizes, parts, number = (table[c].to_numpy() for c in ("id", "n_shingles", "component_id", "key_no"))
-        signatures = _signatures(table["signature"])
+        pairs = _close_pairs(table, most, percent)
+        ids, keys = table["id"].to_numpy(), table["key"].to_numpy()
 
         def compare(left: np.ndarray, right: np.ndarray):
-            for start in range(0, len(left), 64):
-                a = left[start:start + 64]
-                apart = parts[a][:, None] != parts[right]
-                small, large = np.minimum(sizes[a][:, None], sizes[right]), np.maximum(sizes[a][:, None], sizes[right])
-                i, j = np.nonzero(apart & (ids[a][:, None] < ids[right] if left is right else True) & (100 * small >= percent * large))
-                i, j = a[i], right[j]
-                for at in range(0, len(i), 50_000):
-                    p, q = i[at:at + 50_000], j[at:at + 50_000]
-                    x, y = signatures[p], signatures[q]
-                    good = (x != y).sum(axis=1) <= most
-                    p, q, x, y = p[good], q[good], x[good], y[good]
-                    good = first_shared(x, y) == number[p]
-                    if good.any():
-                        p, q = ids[p[good]], ids[q[good]]
-                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(p, q)), pa.array(np.maximum(p, q))], ["a", "b"])
+            for p, q in pairs(left, right):
+                rows = np.unique(np.concatenate([p, q]))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(keys[rows])], ["id", "key"])
+
+        return compare
+
+    return kernel
+
+
+def _linked(most: int, percent: int):
+    """Kernel: close pairs whose full sets are similar enough."""
+
+    def kernel(table: pa.Table):
+        pairs = _close_pairs(table, most, percent)
+        ids, column = table["id"].to_numpy(), table["set"].combine_chunks()
+        values, offsets = column.values.to_numpy(), column.offsets.to_numpy()
+        sizes = np.diff(offsets)
+
+        def compare(left: np.ndarray, right: np.ndarray):
+            for p, q in pairs(left, right):
+                order = np.argsort(p, kind="stable")
+                p, q = p[order], q[order]
+                for group in np.split(np.arange(len(p)), np.flatnonzero(np.diff(p)) + 1):
+                    one, others = p[group[0]], q[group]
+                    own = values[offsets[one]:offsets[one + 1]]
+                    rest = np.concatenate([values[offsets[o]:offsets[o + 1]] for o in others])
+                    found = own[np.minimum(np.searchsorted(own, rest), len(own) - 1)] == rest
+                    both = np.add.reduceat(found, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+                    good = others[100 * both >= percent * (len(own) + sizes[others] - both)]
+                    if len(good):
+                        one = np.full(len(good), ids[one])
+                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, ids[good])), pa.array(np.maximum(one, ids[good]))], ["a", "b"])
 
         return compare
 
@@ -178,32 +222,34 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     shared = staged(filed.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
     filed = staged(filed.join(shared, "key"))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) whose full sets are similar enough."""
-        ids = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-        sets = F.arrow_udf(lambda t: pa.array([shingles(x, words).view(np.int64) for x in t.to_pylist()], pa.list_(pa.int64())), "array<long>")
-        found = staged(docs.join(ids, "doc_id").select("doc_id", sets.asNondeterministic()("text").alias("set")).join(
-            texts.select(F.col("id").alias("doc_id"), "n_shingles"), "doc_id").where(F.size("set") == F.col("n_shingles"))
-            .dropDuplicates(["doc_id"]).select("doc_id", "set"))
-        for side in ("a", "b"):
-            pairs = pairs.join(found.select(F.col("doc_id").alias(side), F.col("set").alias(f"{side}_set")), side)
-        both = F.size(F.array_intersect("a_set", "b_set"))
-        return staged(pairs.where(100 * both >= percent * (F.size("a_set") + F.size("b_set") - both)).select("a", "b"))
+    def sets_of(ids: DataFrame) -> DataFrame:
+        """The full sets of the texts named in ``id``, sorted."""
+        ids = staged(ids.join(texts, "id").select("id", "n_shingles"))
+        hashed = F.arrow_udf(lambda t: pa.array([np.sort(shingles(x, words).view(np.int64)) for x in t.to_pylist()],
+                                                pa.list_(pa.int64())), "array<long>").asNondeterministic()
+        found = docs.join(ids, F.col("doc_id") == F.col("id")).select("id", "n_shingles", hashed("text").alias("set"))
+        return staged(found.where(F.size("set") == F.col("n_shingles")).dropDuplicates(["id"]).select("id", "set"))
 
     pairs = filed.where("first != id").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("signature").alias(f"{side}_signature")), side)
     pairs = staged(pairs.where(F.arrow_udf(_distance, "int")("a_signature", "b_signature") <= most).select("a", "b"))
-    links = confirmed(pairs)
+    sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    checked = pairs
+    for side in ("a", "b"):
+        checked = checked.join(sets.select(F.col("id").alias(side), F.col("set").alias(f"{side}_set")), side)
+    both = F.size(F.array_intersect("a_set", "b_set"))
+    links = staged(checked.where(100 * both >= percent * (F.size("a_set") + F.size("b_set") - both)).select("a", "b"))
 
     groups = components(links).withColumnRenamed("node", "id")
     open_texts = filed.join(groups, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     open_keys = open_texts.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low != high")
-    rest = (open_texts.join(open_keys.select("key"), "key").select("id", "key", "key_no", "component_id")
-            .join(texts.select("id", "n_shingles", "signature"), "id"))
-    more = staged(compare_blocks(staged(rest), "key", "id", _across(most, percent), "a long, b long").distinct())
-    more = staged(more.join(pairs, ["a", "b"], "left_anti"))
-    links = links.unionByName(confirmed(more))
+    rest = staged(open_texts.join(open_keys.select("key"), "key").select("id", "key", "key_no", "component_id")
+                  .join(texts.select("id", "n_shingles", "signature"), "id"))
+    close = staged(compare_blocks(rest, "key", "id", _with_partner(most, percent), "id long, key long").distinct())
+    rest = staged(rest.join(close, ["id", "key"]).join(sets_of(close.select("id").distinct()), "id"))
+    links = links.unionByName(staged(compare_blocks(
+        rest, "key", "id", _linked(most, percent), "a long, b long", most=200, bin_rows=2000)))
 
     groups = texts.select(*same, "id").join(components(links).withColumnRenamed("node", "id"), "id", "left").select(
         *same, F.coalesce("component_id", "id").alias("component_id"))
