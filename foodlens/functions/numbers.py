@@ -5,7 +5,7 @@ from pyspark.sql import Column, functions as F
 # A plain decimal numeral: digits with an optional fractional part, or a
 # fraction written with a leading point.
 _DECIMAL = r"^[0-9]+(\.[0-9]*)?$|^\.[0-9]+$"
-_SIGNED_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_SIGNED_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def decimal_text(col: Column, signed: bool = True) -> Column:
@@ -48,5 +48,7 @@ def lenient_number(col: Column, strip_sign: bool = True) -> Column:
 
 
 def whole_number(col: Column) -> Column:
-    """Text of an optionally signed whole number as bigint; else null."""
-    return F.when(col.rlike(r"^-?[0-9]{1,18}$"), col.cast("bigint"))
+    """Text of an optionally signed whole number as bigint, also when written
+    with a zero fraction (``5.0``); other text and numbers out of range give null."""
+    digits = F.regexp_replace(col, r"\.0*$", "")
+    return F.when(col.rlike(r"^-?[0-9]+(\.0*)?$"), digits.try_cast("bigint"))

@@ -67,11 +67,11 @@ def _ranking_charts(ranking: DataFrame) -> dict:
     return charts
 
 
-def _publish_rankings(spark, ranking: DataFrame, out_dir) -> DataFrame:
+def _publish_rankings(spark, ranking: DataFrame, out_dir, folder: str = "") -> DataFrame:
     """Write the five ranking files in one job and return the ranking."""
     ranking = ranking.checkpoint()
     charts = _ranking_charts(ranking)
-    write_charts(charts, {key: chart_path(spark, key, out_dir) for key in charts})
+    write_charts(charts, {key: chart_path(spark, folder + key, out_dir) for key in charts})
     return ranking
 
 
@@ -107,7 +107,7 @@ def analysis_records_ingest(spark: SparkSession, tables_dir: str,
 def analysis_records_quarantine(spark: SparkSession,
                                 out_dir: str | None = None) -> DataFrame:
     """Records rejected by the last ingest, with their reasons."""
-    saved = spark.read.parquet(table_path(spark, "analysis_records_checked", out_dir))
+    saved = store.read_latest(spark, table_path(spark, "analysis_records_checked", out_dir))
     return phases.quarantined_records(saved)
 
 
@@ -385,7 +385,7 @@ def snapshot_phase_rankings(spark: SparkSession, tables_dir: str,
     """Top-16 rows per phase of the dashboard export; one file per measure."""
     ranking = snapshot.snapshot_rankings(
         snapshot.snapshot_rows(_t(spark, tables_dir, "landed_lines")))
-    return _publish_rankings(spark, ranking, out_dir)
+    return _publish_rankings(spark, ranking, out_dir, "snapshot/")
 
 
 def snapshot_phase_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -399,7 +399,7 @@ def snapshot_phase_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def projection_payloads_parse(spark: SparkSession, tables_dir: str,
                               out_dir: str | None = None) -> DataFrame:
     """Typed records of every payload; unparsable payloads are quarantined."""
-    payloads = projections.distinct_payloads(_t(spark, tables_dir, "projection_payloads"))
+    payloads = projections.distinct_payloads(_t(spark, tables_dir, "projection_payloads")).checkpoint()
     save_table(projections.unparsable_payloads(payloads),
                table_path(spark, "projection_quarantine", out_dir))
     return save_table(projections.parse_records(payloads),
@@ -426,19 +426,20 @@ def download_link_extract(spark: SparkSession, tables_dir: str, label: str = "CS
 
 # --------------------------------------------------------------- prices --
 
-def commodity_price_chart(spark: SparkSession, tables_dir: str,
-                          out_dir: str | None = None) -> DataFrame:
-    """Palm oil, sunflower oil, maize and wheat prices from 2010; publishes
-    ``food_commodity_chart``."""
-    table = commodities.commodity_chart(_t(spark, tables_dir, "workbook_cells"))
+def commodity_price_chart(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          commodity_names: Sequence[str] | None = None) -> DataFrame:
+    """Palm oil, sunflower oil, maize and wheat prices from 2010, or those of the
+    named commodities; publishes ``food_commodity_chart``."""
+    table = commodities.commodity_chart(_t(spark, tables_dir, "workbook_cells"), commodity_names)
     return publish_chart(table, chart_path(spark, "food_commodity_chart", out_dir),
                          [F.col("period")])
 
 
-def commodity_index_chart(spark: SparkSession, tables_dir: str,
-                          out_dir: str | None = None) -> DataFrame:
-    """Commodity group indices from 2010; publishes ``index_chart``."""
-    table = commodities.index_chart(_t(spark, tables_dir, "workbook_cells"))
+def commodity_index_chart(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          index_names: Sequence[str] | None = None) -> DataFrame:
+    """Commodity group indices from 2010, or the named ones; publishes
+    ``index_chart``."""
+    table = commodities.index_chart(_t(spark, tables_dir, "workbook_cells"), index_names)
     return publish_chart(table, chart_path(spark, "index_chart", out_dir),
                          [F.col("period")])
 
@@ -491,7 +492,7 @@ def refresh_charts(spark: SparkSession, tables_dir: str,
     from ``run_time``, so a rerun after a failure rewrites the files and logs
     the run once.  Returns one row per published file with its row count.
     """
-    run_time = run_time or datetime.now().replace(microsecond=0)
+    run_time = run_time or datetime.now()
     t = lambda name: _t(spark, tables_dir, name)
     latest = phases.phase_analyses_latest(t("analysis_records"), t("country_codes")) \
         .checkpoint()
@@ -519,24 +520,17 @@ def refresh_charts(spark: SparkSession, tables_dir: str,
             [F.col("iso_code").asc_nulls_first(), F.col("dependence")], None),
     }
     targets = {name: chart_path(spark, name, out_dir) for name in charts}
-    write_charts(charts, targets)
-    # Row counts read back from the files (header line excluded).
-    counts = (spark.read.text(list(targets.values()))
-              .select(F.regexp_replace(F.col("_metadata.file_name"), r"\.csv$", "")
-                      .alias("published"))
-              .groupBy("published")
-              .agg((F.count(F.lit(1)) - 1).cast("bigint").alias("rows"))
-              .checkpoint())
+    counts = write_charts(charts, targets)
     _append_update_log(spark, run_time, out_dir)
-    return counts
+    return spark.createDataFrame(sorted(counts.items()), "published string, rows long")
 
 
 def _append_update_log(spark: SparkSession, run_time: datetime,
                        out_dir: str | None) -> None:
     """One log entry per run, named by its run time (rewriting it is a no-op)."""
     from foodlens.sources.sinks import write_text_files
-    stamp = run_time.strftime("%Y-%m-%d %H:%M:%S")
-    key = run_time.strftime("%Y%m%dT%H%M%S")
+    stamp = run_time.strftime("%Y-%m-%d %H:%M:%S.%f")
+    key = run_time.strftime("%Y%m%dT%H%M%S%f")
     lines = spark.range(0, 1, 1, 1).select(F.lit("log").alias("file"), F.lit(1).alias("line_no"),
                                   F.lit(stamp).alias("line"))
     target = f"{output_root(spark, out_dir)}/update_log/run-{key}.csv"
@@ -547,4 +541,4 @@ def update_log(spark: SparkSession, out_dir: str | None = None) -> DataFrame:
     """The refresh log: one ``run_time`` per successful refresh."""
     folder = f"{output_root(spark, out_dir)}/update_log"
     return spark.read.text(folder).select(
-        F.to_timestamp("value", "yyyy-MM-dd HH:mm:ss").alias("run_time"))
+        F.col("value").cast("timestamp").alias("run_time"))

@@ -1,7 +1,7 @@
 """Joins with dimensions: countries, income groups, GDP and map shapes.
 
 Every lookup joins on a dimension made unique on its key first, so it never
-adds rows; dimensions go through :func:`small_side` before the join.
+adds rows; Spark sizes the dimensions and picks how to join them.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from foodlens.operators.dimensions import small_side
 from foodlens.operators.ranking import pick_greatest
 
 NOT_FOUND = "not found"
@@ -45,7 +44,7 @@ def income_lookup(income_levels: DataFrame) -> DataFrame:
 def add_income_levels(df: DataFrame, income_levels: DataFrame,
                       iso_col: str = "iso_code") -> DataFrame:
     """Add ``income_level`` by code; null when the code has no group."""
-    lookup = small_side(income_lookup(income_levels)
+    lookup = (income_lookup(income_levels)
                         .select(F.col("code").alias("_income_code"),
                                 F.col("income_group").alias("income_level")))
     return (df.join(lookup, df[iso_col] == lookup["_income_code"], "left")
@@ -55,14 +54,14 @@ def add_income_levels(df: DataFrame, income_levels: DataFrame,
 def add_lookup(df: DataFrame, lookup: DataFrame, key: str, columns: Sequence[str],
                iso_col: str = "iso_code") -> DataFrame:
     """Left join of a lookup that is unique on ``key``."""
-    side = small_side(lookup.select(F.col(key).alias("_lookup_key"), *columns))
+    side = (lookup.select(F.col(key).alias("_lookup_key"), *columns))
     return df.join(side, df[iso_col] == side["_lookup_key"], "left").drop("_lookup_key")
 
 
 def keep_countries(df: DataFrame, countries: DataFrame,
                    iso_col: str = "iso_code") -> DataFrame:
     """Keep rows whose code is a country's ISO3 (regional aggregates go)."""
-    codes = small_side(countries.select(F.col("iso3").alias("_iso3")).distinct())
+    codes = (countries.select(F.col("iso3").alias("_iso3")).distinct())
     return df.join(codes, df[iso_col] == codes["_iso3"], "left_semi")
 
 
@@ -80,7 +79,7 @@ def filter_countries(df: DataFrame, countries: DataFrame, by: str = "continent",
     if by not in COUNTRY_ATTRIBUTES:
         raise ValueError(
             f"unknown country attribute {by!r}; use one of {COUNTRY_ATTRIBUTES}")
-    chosen = small_side(countries.where(F.col(by).isin(list(values)))
+    chosen = (countries.where(F.col(by).isin(list(values)))
                         .select(F.col("iso3").alias("_iso3")).distinct())
     return df.join(chosen, df[iso_col] == chosen["_iso3"], "left_semi")
 
@@ -106,18 +105,15 @@ def resolve_country_names(names: DataFrame, countries: DataFrame,
     """
     distinct_names = names.select(F.col(name_col).alias("name")).where(
         F.col("name").isNotNull()).distinct()
-    patterns = small_side(countries.select(
+    # As many rows as there are countries, so always small enough to send along.
+    patterns = F.broadcast(countries.select(
         "pattern", "priority", "iso3", "name_short", "continent"))
     keyed = distinct_names.withColumn("_norm", normalised_name(F.col("name")))
-    matches = keyed.join(patterns, F.expr("regexp_like(_norm, pattern)"), "inner")
-    best = (matches.groupBy("name")
-            .agg(F.min(F.struct((-F.col("priority")).alias("_neg_priority"),
-                                "iso3", "name_short", "continent")).alias("_m")))
-    resolved = best.select("name", F.col("_m.iso3").alias("iso3"),
-                           F.col("_m.name_short").alias("name_short"),
-                           F.col("_m.continent").alias("continent"))
-    return (distinct_names.join(resolved, "name", "left")
-            .withColumn("matched", F.col("iso3").isNotNull()))
+    matches = keyed.join(patterns, F.expr("regexp_like(_norm, pattern)"), "left")
+    match = F.struct((-F.col("priority")).alias("_neg_priority"), "iso3", "name_short", "continent")
+    best = matches.groupBy("name").agg(F.min(F.when(F.col("iso3").isNotNull(), match)).alias("_m"))
+    return best.select("name", "_m.iso3", "_m.name_short", "_m.continent",
+                       F.col("_m").isNotNull().alias("matched"))
 
 
 def add_resolved_country(df: DataFrame, countries: DataFrame, name_col: str,
@@ -129,7 +125,7 @@ def add_resolved_country(df: DataFrame, countries: DataFrame, name_col: str,
     """
     resolved = resolve_country_names(df.select(F.col(name_col).alias("name")), countries)
     # One row per distinct spelling: far smaller than the rows it labels.
-    side = small_side(resolved.select(F.col("name").alias("_res_name"),
+    side = (resolved.select(F.col("name").alias("_res_name"),
                                       F.col("iso3").alias("_iso3"),
                                       F.col("continent").alias("_continent"),
                                       F.col("name_short").alias("_short")))
@@ -156,7 +152,7 @@ def convert_country_codes(df: DataFrame, countries: DataFrame, code_col: str,
     stays ``LAC``) when ``pass_through`` is set, and gives null otherwise;
     its continent is null.  Namibia's ``NA`` is a code like any other.
     """
-    dim = small_side(countries.select(
+    dim = (countries.select(
         F.col(source).alias("_code"), F.col("iso3").alias("_iso3"),
         F.col("name_short").alias("_short"), F.col("continent").alias("_cont")))
     code = normalised_code(F.col(code_col))

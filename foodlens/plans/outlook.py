@@ -40,7 +40,8 @@ def indicator_as_of(weo: DataFrame, target_year: int = 2022, min_year: int = 201
     within ``min_year..target_year`` (ties all kept)."""
     if indicators is not None:
         weo = weo.where(F.col("weo_subject_code").isin(list(indicators)))
-    panel = (long_panel(weo).where(F.col("value").isNotNull())
+    other = [c for c in year_columns(weo.columns) if not min_year <= int(c[1:]) <= target_year]
+    panel = (long_panel(weo.drop(*other)).where(F.col("value").isNotNull())
              .where(F.col("year").between(min_year, target_year)))
     window = Window.partitionBy("indicator", "iso_code").orderBy(F.col("year").desc())
     return (panel.withColumn("_rank", F.rank().over(window)).where("_rank = 1")

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from foodlens.functions.dates import month_start, month_text
 from foodlens.functions.phases import classify_source, phase_3plus
 from foodlens.operators.clean import filter_valid_analyses
-from foodlens.operators.dimensions import small_side
 from foodlens.operators.enrich import convert_country_codes
 from foodlens.operators.metrics import phase_totals
 from foodlens.operators.ranking import nulls_high, pick_greatest, top_k_per_measure
@@ -128,7 +127,7 @@ def totals_by_phase(latest: DataFrame) -> DataFrame:
 def totals_by_continent(latest: DataFrame, countries: DataFrame) -> DataFrame:
     """People in phase 3+ and 5 per continent; unknown codes share a null
     continent."""
-    continents = small_side(countries.select(F.col("iso3").alias("_iso3"), "continent"))
+    continents = countries.select(F.col("iso3").alias("_iso3"), "continent")
     joined = latest.join(continents, latest["iso_code"] == continents["_iso3"], "left")
     return joined.groupBy("continent").agg(
         F.count(F.lit(1)).cast("bigint").alias("countries"),

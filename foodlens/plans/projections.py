@@ -31,9 +31,10 @@ def parse_records(payloads: DataFrame) -> DataFrame:
     Counts are whole numbers; a number sent as a string of digits counts, a
     missing field, null or other text gives null.
     """
-    records = payload_records(payloads, keep=("payload_id", "request_year",
-                                              "request_country", "fetched_at"))
-    field = lambda name: F.try_element_at(F.col("record"), F.lit(name))
+    records = payload_records(
+        payloads, keep=("payload_id", "request_year", "request_country", "fetched_at"),
+        schema=f"struct<{', '.join(f'{name}: string' for name in ['country', *INDICATORS])}>")
+    field = lambda name: F.col("record").getField(name)
     counts = [whole_number(field("population")).alias("population")] + [
         whole_number(field(f"phase{i}_population_projected")).alias(f"phase{i}")
         for i in range(1, 6)]

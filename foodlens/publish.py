@@ -1,9 +1,9 @@
 """Where jobs publish: chart files, saved tables and the update log.
 
 Everything lives below one output folder, by default ``foodlens`` under the
-cluster's shared ``spark.checkpoint.dir``.  Published files are returned
-re-read, so a job computes its result once and what it returns is what it
-wrote.
+cluster's shared ``spark.checkpoint.dir``.  A job returns the rows it published
+from a copy of their own, so a later run that replaces the files leaves earlier
+results as they were.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from foodlens.session import work_root
-from foodlens.sources.sinks import CHART_CSV_OPTIONS, write_chart_csv
+from foodlens.sources import store
+from foodlens.sources.sinks import write_chart_csv
 
 
 def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
@@ -26,14 +27,9 @@ def chart_path(spark: SparkSession, name: str, out_dir: str | None = None) -> st
 
 def publish_chart(df: DataFrame, path: str, order_by: Sequence[Column]) -> DataFrame:
     """Replace the chart file at ``path`` with ``df`` and return its rows."""
-    write_chart_csv(df, path, order_by)
-    return read_chart(df.sparkSession, path, df)
-
-
-def read_chart(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """A published chart file read with the schema of the table it holds."""
-    return (spark.read.schema(like.schema).options(**CHART_CSV_OPTIONS)
-            .option("header", "true").option("enforceSchema", "true").csv(path))
+    rows = df.checkpoint()
+    write_chart_csv(rows, path, order_by)
+    return rows
 
 
 def table_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
@@ -41,9 +37,10 @@ def table_path(spark: SparkSession, name: str, out_dir: str | None = None) -> st
 
 
 def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return it re-read."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` as the next version of the table at ``path`` and return that
+    version; earlier versions stay for those who still read them."""
+    spark = df.sparkSession
+    found = store.versions(spark, path)
+    target = store.version_path(path, found[-1] + 1 if found else 0)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(target)
+    return spark.read.parquet(target)

@@ -1,6 +1,6 @@
 """CSV files landed line by line: ``(path, line_no, line)``.
 
-Each line is parsed where it lies with ``from_csv``; the header line of each
+Each line is split where it lies; the header line of each
 file is joined back by path, so fields are looked up by header name without
 collecting anything to the driver.  Lines must not hold quoted line breaks.
 """
@@ -13,26 +13,21 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
 
-CSV_OPTIONS = {
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-}
+# A field behind its comma: quoted, with inner quotes doubled, or plain.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
 
 
-def parse_csv_line(line: Column, width: int = 64,
-                   options: Mapping[str, str] | None = None) -> Column:
-    """One CSV line as ``array<string>`` of ``width`` fields (missing -> null)."""
-    ddl = ", ".join(f"f{i} string" for i in range(width))
-    parsed = F.from_csv(line, ddl, {**CSV_OPTIONS, **(options or {})})
-    return F.array(*[parsed.getField(f"f{i}") for i in range(width)])
+def parse_csv_line(line: Column) -> Column:
+    """One CSV line as ``array<string>``, however many fields it has."""
+    whole = F.concat(F.lit(","), F.regexp_replace(line, "[\r\n]+$", ""))
+    quoted = lambda f: (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
+    inner = lambda f: F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    return F.transform(F.regexp_extract_all(whole, F.lit(_FIELD), F.lit(1)),
+                       lambda f: F.when(quoted(f), inner(f)).otherwise(f))
 
 
 def csv_records(lines: DataFrame, path: str, header_line: int = 1,
-                first_line: int | None = None, width: int = 64) -> DataFrame:
+                first_line: int | None = None) -> DataFrame:
     """Records of one landed CSV file with its header.
 
     Output: ``(line_no, header array<string>, fields array<string>)`` for
@@ -45,10 +40,10 @@ def csv_records(lines: DataFrame, path: str, header_line: int = 1,
     header = (of_file.where(F.col("line_no") == header_line)
               .select("path", F.regexp_replace("line", "^" + BYTE_ORDER_MARK, "")
                       .alias("_h"))
-              .select("path", parse_csv_line(F.col("_h"), width).alias("header")))
+              .select("path", parse_csv_line(F.col("_h")).alias("header")))
     body = (of_file.where(F.col("line_no") >= first_line)
             .select("path", "line_no",
-                    parse_csv_line(F.col("line"), width).alias("fields")))
+                    parse_csv_line(F.col("line")).alias("fields")))
     return body.join(F.broadcast(header), "path").drop("path")
 
 
@@ -61,8 +56,8 @@ def field(name: str) -> Column:
 
 
 def csv_table(lines: DataFrame, path: str, columns: Mapping[str, str],
-              header_line: int = 1, width: int = 64) -> DataFrame:
+              header_line: int = 1) -> DataFrame:
     """``line_no`` plus the named header columns, renamed per ``columns``."""
-    records = csv_records(lines, path, header_line=header_line, width=width)
+    records = csv_records(lines, path, header_line=header_line)
     return records.select("line_no", *[field(src).alias(dst)
                                        for src, dst in columns.items()])

@@ -27,27 +27,38 @@ class _LabelFinder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.label = label
         self.stack: list[tuple[str, dict]] = []
+        self.text = ""
         self.found = False
         self.href: str | None = None
 
+    def end_text(self):
+        """Compare the text up to here, which the parser may hand over in pieces."""
+        if not self.found and self.text == self.label:
+            self.found = True
+            if self.stack:
+                self.href = self.stack[-1][1].get("href")
+        self.text = ""
+
     def handle_starttag(self, tag, attrs):
+        self.end_text()
         if tag not in VOID_ELEMENTS:
             self.stack.append((tag, dict(attrs)))
 
     def handle_startendtag(self, tag, attrs):
-        pass
+        self.end_text()
+
+    def handle_comment(self, data):
+        self.end_text()
 
     def handle_endtag(self, tag):
+        self.end_text()
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i][0] == tag:
                 del self.stack[i:]
                 break
 
     def handle_data(self, data):
-        if not self.found and data == self.label:
-            self.found = True
-            if self.stack:
-                self.href = self.stack[-1][1].get("href")
+        self.text += data
 
 
 def _find_href(html: str | None, label: str) -> str | None:
@@ -57,6 +68,7 @@ def _find_href(html: str | None, label: str) -> str | None:
     try:
         finder.feed(html)
         finder.close()
+        finder.end_text()
     except Exception:
         return finder.href
     return finder.href
@@ -69,13 +81,13 @@ def labelled_href(html: Column, label: str) -> Column:
     Pages are parsed in Arrow batches on the executors.  A cheap JVM-side
     ``contains`` check replaces every page that cannot hold the label by a
     null before the batch is built, so only candidate pages are shipped to
-    Python and parsed.
+    Python and parsed.  Pages with character references may spell the label in them.
     """
     @F.pandas_udf("string")
     def find(pages: pd.Series) -> pd.Series:
         return pages.map(lambda h: _find_href(h, label))
 
-    return find(F.when(html.contains(label), html))
+    return find(F.when(html.contains(label) | html.contains("&"), html))
 
 
 def download_link(html: Column, label: str, base_url: str) -> Column:

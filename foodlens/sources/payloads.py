@@ -1,8 +1,9 @@
 """JSON-array payloads: one row per object element.
 
-Bodies are parsed on the executors with ``from_json``.  A body that is null,
-truncated, an error page or a JSON value other than an array has no elements
-and is reported as unparsable; elements that are not objects are skipped.
+Bodies are parsed on the executors.  A body that is null, truncated, an error
+page, followed by other text, or a JSON value other than an array has no elements
+and is reported as unparsable; elements that are not objects are skipped, also
+strings that hold the text of one.
 """
 
 from __future__ import annotations
@@ -11,25 +12,24 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 
 def body_elements(body: Column) -> Column:
-    """The elements of a JSON array as raw JSON text; null when ``body`` is
-    not a valid JSON array."""
-    return F.from_json(body, "array<string>")
+    """The elements of a JSON array; null when ``body`` is not exactly one."""
+    # The parser stops at the end of a value; inside brackets, text behind it is an error.
+    alone = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(alone) == 1, F.try_variant_get(F.get(alone, F.lit(0)), "$", "array<variant>"))
 
 
-def payload_records(payloads: DataFrame, body_col: str = "body",
-                    keep: tuple[str, ...] = ()) -> DataFrame:
-    """``(*keep, record_pos, record map<string,string>)`` per object element.
+def payload_records(payloads: DataFrame, body_col: str = "body", keep: tuple[str, ...] = (),
+                    schema: str = "map<string,string>") -> DataFrame:
+    """``(*keep, record_pos, record)`` per object element, read as ``schema``.
 
     ``record_pos`` is the element's 0-based position in its array.  Field
-    values are text: numbers as written, strings without their quotes, a JSON
+    values are text: numbers in plain form, strings without their quotes, a JSON
     null as null.
     """
     exploded = payloads.select(*keep, F.posexplode(body_elements(F.col(body_col)))
                                .alias("record_pos", "_element"))
-    return (exploded
-            .withColumn("record", F.from_json("_element", "map<string,string>"))
-            .where(F.col("record").isNotNull())
-            .select(*keep, "record_pos", "record"))
+    return (exploded.where(F.schema_of_variant("_element").startswith("OBJECT"))
+            .select(*keep, "record_pos", F.try_variant_get("_element", "$", schema).alias("record")))
 
 
 def is_json_array(body: Column) -> Column:

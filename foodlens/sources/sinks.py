@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, functions as F
 
 from foodlens.functions.names import quoted
 
@@ -137,8 +137,8 @@ def write_chart_csv(df: DataFrame, target: str, order_by: Sequence[Column],
 
 def write_charts(charts: Mapping[str, tuple[DataFrame, Sequence[Column],
                                             Sequence[str] | None]],
-                 targets: Mapping[str, str], parallelism: int = 16) -> None:
-    """Write several chart tables as CSV files.
+                 targets: Mapping[str, str], parallelism: int = 16) -> dict[str, int]:
+    """Write several chart tables as CSV files; returns the rows written to each.
 
     Each chart is its own small job (a plan per chart keeps adaptive
     re-planning cheap); the jobs are submitted from up to ``parallelism``
@@ -150,12 +150,14 @@ def write_charts(charts: Mapping[str, tuple[DataFrame, Sequence[Column],
 
     def write(key):
         df, order_by, columns = charts[key]
-        write_single_text_file(csv_lines(df, order_by, columns), targets[key])
+        rows = Observation()
+        lines = csv_lines(df, order_by, columns).observe(rows, F.count(F.lit(1)).alias("lines"))
+        write_single_text_file(lines, targets[key])
+        return rows.get["lines"] - 1
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(charts)))) as pool:
-        results = [pool.submit(write, key) for key in charts]
-    for result in results:
-        result.result()
+        results = {key: pool.submit(write, key) for key in charts}
+    return {key: result.result() for key, result in results.items()}
 
 
 def read_file_lines(spark: SparkSession, path: str) -> DataFrame:

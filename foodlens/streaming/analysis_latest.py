@@ -4,8 +4,8 @@ Landed record files are read as a stream.  A streaming aggregation keeps, per
 country code, the best record seen so far; its state is checkpointed, and no
 watermark is set, so records that land late still count (the state holds one
 row per country, so it stays small).  Each micro-batch upserts the codes it
-changed into a :class:`LatestAnalysisTable`, writing the version numbered by
-the batch, so a batch replayed after a restart rewrites the same version.
+changed into a :class:`LatestAnalysisTable`.  Merging a batch twice changes nothing,
+so batches may be replayed after a restart.
 Repeated copies of a record change nothing, since the selection is a
 ``max``.
 """
@@ -48,7 +48,7 @@ def start_latest_stream(spark: SparkSession, source_dir: str, countries: DataFra
     table = LatestAnalysisTable(spark, table_root)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge_candidates(batch, version=batch_id)
+        table.merge_candidates(batch)
 
     state = latest_state(record_stream(spark, source_dir, max_files_per_trigger),
                          countries)

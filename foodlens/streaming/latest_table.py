@@ -77,18 +77,14 @@ class LatestAnalysisTable:
         by a record that ranks above it; new codes are inserted."""
         return self.merge_candidates(latest_candidates(records, countries))
 
-    def merge_candidates(self, candidates: DataFrame,
-                         version: int | None = None) -> int:
-        """Merge rows already reduced to one per code.
+    def merge_candidates(self, candidates: DataFrame) -> int:
+        """Merge rows already reduced to one per code into the next version.
 
-        With ``version`` given (a streaming batch), the merge reads the newest
-        version below it and writes exactly that version, so replaying a
-        batch rewrites the same content.
+        Merging the same rows twice changes nothing, so a streaming batch may be
+        replayed, also by a stream with a new checkpoint over an older table.
         """
-        if version is None:
-            version = self._next_version()
-        base = self.stored(before_version=version)
-        merged = best_of(base.unionByName(candidates.select(*STORED_COLUMNS)))
+        version = self._next_version()
+        merged = best_of(self.stored().unionByName(candidates.select(*STORED_COLUMNS)))
         store.write_version(merged, self.root, version)
         self._retire_own_versions(version)
         return version

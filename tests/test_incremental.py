@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from foodlens.plans.phases import phase_analyses_latest
 from foodlens.plans.projections import parse_records
 from foodlens.schemas import ANALYSIS_RECORDS, PROJECTION_PAYLOADS
-from foodlens.streaming.analysis_latest import start_latest_stream, run_latest_stream
+from foodlens.streaming.analysis_latest import run_latest_stream
 from foodlens.streaming.latest_table import LatestAnalysisTable
 from foodlens.streaming.projections import read_parsed, read_quarantine, run_projection_stream
 from tests.test_operators import COUNTRIES, COUNTRY_SCHEMA
@@ -71,18 +71,20 @@ def test_latest_stream_restarts_without_loss(spark, out_dir):
     countries = spark.createDataFrame(COUNTRIES, COUNTRY_SCHEMA)
     recs = records(spark)
     landing = os.path.join(out_dir, "landing")
-    land(spark, recs, landing, "landed_at")
+    days = sorted(r[0] for r in recs.select(F.to_date("landed_at")).distinct().collect())
+    early = F.to_date("landed_at") <= F.lit(days[len(days) // 2 - 1])
     table_root, checkpoint = os.path.join(out_dir, "t"), os.path.join(out_dir, "c")
-    # First run processes two files and stops; the restart picks up the rest.
-    first = start_latest_stream(spark, os.path.join(landing, "*"), countries, table_root,
-                                checkpoint, max_files_per_trigger=1, available_now=True)
-    first.awaitTermination()
-    got = run_latest_stream(spark, os.path.join(landing, "*"), countries, table_root,
-                            checkpoint, max_files_per_trigger=1)
+    source = os.path.join(landing, "*", "*")
+    # The first run sees only what has landed; the restart picks up the rest.
+    land(spark, recs.where(early), os.path.join(landing, "early"), "landed_at")
+    got = run_latest_stream(spark, source, countries, table_root, checkpoint, max_files_per_trigger=1)
+    assert table_rows(got) == table_rows(phase_analyses_latest(recs.where(early), countries))
+    land(spark, recs.where(~early), os.path.join(landing, "late"), "landed_at")
+    got = run_latest_stream(spark, source, countries, table_root, checkpoint, max_files_per_trigger=1)
     assert table_rows(got) == table_rows(phase_analyses_latest(recs, countries))
-    again = run_latest_stream(spark, os.path.join(landing, "*"), countries, table_root,
-                              checkpoint, max_files_per_trigger=1)
-    assert table_rows(again) == table_rows(got)
+    # A new checkpoint over the old table replays everything and changes nothing.
+    again = run_latest_stream(spark, source, countries, table_root, checkpoint + "-new", max_files_per_trigger=1)
+    assert table_rows(again) == table_rows(phase_analyses_latest(recs, countries))
 
 
 def test_projection_stream_appends_each_record_once(spark, out_dir):

@@ -75,7 +75,7 @@ def test_rankings(spark, tables):
                    "source").collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
     for m in MEASURES:
-        assert os.path.isfile(os.path.join(out_dir, "charts", f"ipc_{m}.csv"))
+        assert os.path.isfile(os.path.join(out_dir, "charts", "snapshot", f"ipc_{m}.csv"))
 
 
 def test_totals(spark, tables):
