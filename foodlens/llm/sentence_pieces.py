@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession, functions as F
 
 SPACE = "▁"
-SLICE_CHARS = 6_000_000  # characters whose lattices are in memory at once
+SLICE_CHARS = 3_000_000  # characters whose lattices are in memory at once
 _HASH = np.uint64(0x100000001B3)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _UNITS = re.compile(r" *[^ ]+| +")
@@ -252,6 +252,9 @@ def decode(spark: SparkSession, model_path: str, ids: Column) -> Column:
     @F.arrow_udf("string")
     def joined(rows: pa.Array) -> pa.Array:
         pieces = _model(model.value, 1.0)
-        return pa.array([None if r is None else pieces.decode(r) for r in rows.to_pylist()], pa.string())
+        ids, offsets = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy()
+        # Row by row, since a batch of Python numbers takes many times the memory of its text.
+        return pa.array([pieces.decode(ids[a:b].tolist()) if valid else None for a, b, valid in zip(
+            offsets, offsets[1:], rows.is_valid().to_pylist())], pa.string())
 
     return joined(ids)
