@@ -14,8 +14,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from foodlens.plans import (
-    commodities, countries as country_plans, fertilizer, food_security, indicators,
-    outlook, phases, projections, snapshot, spending)
+    commodities, countries as country_plans, country_profile, fertilizer, food_security,
+    indicators, outlook, phases, price_history, projections, snapshot, spending)
 from foodlens.publish import (
     chart_path, output_root, publish_chart, save_table, table_path)
 from foodlens.sources import store
@@ -142,6 +142,11 @@ def phase_rankings_by_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return phases.phase_rankings(per_fetch, partition_by=("fetch_id",))
 
 
+def analysis_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each analysis, as successive fetches have shown it."""
+    return phases.revision_history(_t(spark, tables_dir, "analysis_records"))
+
+
 def live_phase_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People and countries per phase over the latest analyses."""
     return phases.totals_by_phase(_latest(spark, tables_dir))
@@ -333,6 +338,16 @@ def country_indicator_profile(spark: SparkSession, tables_dir: str) -> DataFrame
         _gdp(spark, tables_dir))
 
 
+def country_food_security_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every country with all headline figures of the page."""
+    return country_profile.food_security_profile(
+        _t(spark, tables_dir, "country_codes"), _latest(spark, tables_dir),
+        indicators.latest_of_series(_t(spark, tables_dir, "wdi_extract")),
+        food_security.undernourishment(_t(spark, tables_dir, "fao_food_security")),
+        _pooled(spark, tables_dir), _balance(spark, tables_dir, (fertilizer.POTASH,)),
+        _gdp(spark, tables_dir), _t(spark, tables_dir, "income_groups"))
+
+
 # -------------------------------------------------------------- outlook --
 
 def weo_long_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -414,6 +429,13 @@ def projected_population_rows(spark: SparkSession, tables_dir: str,
                                        start_year, end_year, countries)
 
 
+def projected_crisis_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's newest projection of people in phase 3+ beside its latest analysis."""
+    newest = projections.newest_projections(_t(spark, tables_dir, "projection_payloads"),
+                                            _t(spark, tables_dir, "country_codes"))
+    return projections.projected_change(newest, _latest(spark, tables_dir))
+
+
 # ----------------------------------------------------------- web pages --
 
 def download_link_extract(spark: SparkSession, tables_dir: str, label: str = "CSV",
@@ -472,6 +494,18 @@ def export_restriction_chart(spark: SparkSession, tables_dir: str,
                          [F.col("Week")])
 
 
+def commodity_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest and first published price of every commodity and month, and its revisions."""
+    return price_history.commodity_price_history(_t(spark, tables_dir, "price_workbooks"))
+
+
+def food_price_index_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest and first published value of every food price index and month over the
+    files that the download page has linked, and its revisions."""
+    return price_history.food_price_index_history(_t(spark, tables_dir, "index_pages"),
+                                                  _t(spark, tables_dir, "index_files"))
+
+
 # -------------------------------------------------------------- refresh --
 
 REFRESH_CHARTS = ["ipc_data", "ipc_phase_2", "ipc_phase_3", "ipc_phase_4", "ipc_phase_5",

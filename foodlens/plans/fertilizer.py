@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from foodlens.operators.clean import recode_values
+from foodlens.operators.clean import conform_columns, recode_values
 from foodlens.operators.enrich import (
     NOT_FOUND, add_lookup, add_resolved_country, attach_geometries)
 from foodlens.operators.metrics import import_dependence
 from foodlens.operators.reshape import pivot_elements
 from foodlens.plans.food_security import CHINA_RECODES
+from foodlens.schemas import FAO_FERTILIZER
 
 POTASH = "Nutrient potash K2O (total)"
 MEAN_YEARS = (2017, 2018, 2019)
@@ -27,6 +28,27 @@ BALANCE_COLUMNS = ["area", "fertiliser", "country", "iso_code", "continent",
                    *ELEMENTS.values(), "net_import_quantity",
                    "net_import_quantity_adj", "dependence"]
 
+# The columns of the downloaded extract; ours are named alike, in lower case.
+EXTRACT_HEADER = ["Area Code", "Area", "Element Code", "Element", "Item Code", "Item",
+                  "Year", "Unit", "Value", "Flag"]
+
+
+def read_extract(spark: SparkSession, path: str) -> DataFrame:
+    """The downloaded fertilizer extract, a headed CSV file or a folder of them, as typed
+    rows.
+
+    Columns are found by header name; an absent one raises ``KeyError`` with its name.
+    Text stays as written, also with line breaks, and an empty field is null.  A number
+    that cannot be read fails the job.  Files are read side by side, one task each, as a
+    line break inside a text keeps Spark from splitting them.
+    """
+    raw = spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"', enforceSchema=False)
+    found = conform_columns(raw, keep=EXTRACT_HEADER)
+    types = {field.name: field.dataType for field in FAO_FERTILIZER}
+    ours = {name: name.lower().replace(" ", "_") for name in EXTRACT_HEADER}
+    return found.select(*[F.nullif(F.col(name), F.lit("")).cast(types[to]).alias(to)
+                          for name, to in ours.items()])
+
 
 def element_means(fertilizer: DataFrame, items: Sequence[str] | None = (POTASH,),
                   years: Sequence[int] = MEAN_YEARS) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from foodlens.functions.dates import month_start, month_text
 from foodlens.functions.phases import classify_source, phase_3plus
@@ -144,6 +144,30 @@ def headline_by_fetch(per_fetch: DataFrame) -> DataFrame:
         F.sum("phase_5").cast("bigint").alias("people_phase5"))
 
 
+def revision_history(records: DataFrame) -> DataFrame:
+    """One row per version of an analysis: an unbroken run of fetches that show the
+    same phase populations, with when it was seen and the change in people in phase 3+.
+
+    An analysis counts once per fetch, by its greatest position there; copies fall
+    away in that step, so its window holds at most one row per fetch.
+    """
+    shown = pick_greatest(
+        records.select("analysis_id", "fetch_id", "pos", "fetched_at", *phase_columns(F.col("phases"))),
+        ["analysis_id", "fetch_id"], [F.col("pos")], ["fetched_at", *PHASES])
+    in_order = Window.partitionBy("analysis_id").orderBy("fetched_at", "fetch_id")
+    before = F.lag("_people").over(in_order)
+    runs = (shown.withColumn("_people", F.struct(*PHASES))
+            .withColumn("_new", before.isNull() | ~before.eqNullSafe(F.col("_people")))
+            .withColumn("version", F.count_if("_new").over(in_order).cast("int")))
+    versions = runs.groupBy("analysis_id", "version").agg(
+        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
+        F.count(F.lit(1)).alias("fetches"), *[F.max(p).alias(p) for p in PHASES])
+    total = phase_3plus(F.col("phase_3"), F.col("phase_4"), F.col("phase_5"))
+    earlier = F.lag("phase_3plus").over(Window.partitionBy("analysis_id").orderBy("version"))
+    return (versions.withColumn("phase_3plus", total)
+            .withColumn("change_3plus", F.col("phase_3plus") - earlier))
+
+
 def code_conversion(records: DataFrame, countries: DataFrame) -> DataFrame:
     """Every distinct sent code (null once) with its ISO3, short name and
     continent, unknown codes passing through."""

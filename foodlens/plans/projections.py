@@ -6,7 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
+from foodlens.functions.dates import month_start
 from foodlens.functions.numbers import whole_number
+from foodlens.functions.phases import phase_3plus
+from foodlens.operators.clean import drop_missing
+from foodlens.operators.enrich import add_lookup, convert_country_codes
+from foodlens.operators.ranking import pick_greatest
 from foodlens.operators.reshape import record_to_indicator_rows
 from foodlens.sources.payloads import is_json_array, payload_records
 
@@ -17,6 +22,8 @@ INDICATORS = ["projected_period_dates", "population",
 PARSED_COLUMNS = ["payload_id", "record_pos", "request_year", "request_country",
                   "fetched_at", "country", "projected_period_dates", "population",
                   "phase1", "phase2", "phase3", "phase4", "phase5"]
+# A projected period, such as ``Oct 2022 - Jan 2023``.
+PERIOD = "^([A-Z][a-z]{2} [0-9]{4}) - ([A-Z][a-z]{2} [0-9]{4})$"
 QUARANTINE_COLUMNS = ["payload_id", "http_status"]
 
 
@@ -64,3 +71,31 @@ def population_rows(payloads: DataFrame, start_year: int = 2022, end_year: int =
                                     keep=["payload_id", "record_pos"])
     return rows.select("payload_id", F.col("record_pos").cast("int").alias("record_pos"),
                        "country", "indicator", "value")
+
+
+def newest_projections(payloads: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per country code, the projection that reaches furthest, then starts and was
+    fetched last: its period and people in phase 3+.
+
+    Records without a country or a readable period have no part.  The selection is
+    a ``max``, so copies of a payload need no separate pass over the long bodies.
+    """
+    month = lambda group: month_start(F.regexp_extract("projected_period_dates", PERIOD, group))
+    records = drop_missing(
+        parse_records(payloads).withColumns({"projected_from": month(1), "projected_to": month(2)}),
+        ["country", "projected_from", "projected_to"])
+    coded = (convert_country_codes(records, countries, "country")
+             .withColumnsRenamed({"iso3": "iso_code", "name_short": "country_name"})
+             .withColumn("projected_3plus", phase_3plus(F.col("phase3"), F.col("phase4"), F.col("phase5"))))
+    rank = ["projected_to", "projected_from", "fetched_at", "payload_id", "record_pos"]
+    return pick_greatest(coded, ["iso_code"], [F.col(name) for name in rank],
+                         ["country_name", "projected_from", "projected_to", "projected_3plus"])
+
+
+def projected_change(newest: DataFrame, latest: DataFrame) -> DataFrame:
+    """The newest projection of each country beside its latest analysis."""
+    current = latest.select("iso_code", F.col("phase_3plus").alias("current_3plus"),
+                            F.col("to_date").alias("current_to"))
+    both = add_lookup(newest, current, "iso_code", ["current_3plus", "current_to"])
+    return both.select(*newest.columns, "current_3plus", "current_to",
+                       (F.col("projected_3plus") - F.col("current_3plus")).alias("change"))

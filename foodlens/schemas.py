@@ -115,6 +115,13 @@ PAGES = T.StructType([
     T.StructField("html", T.StringType()),
 ])
 
+INDEX_PAGES = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("html", T.StringType()),
+])
+
 LANDED = {
     "analysis_records": ANALYSIS_RECORDS,
     "projection_payloads": PROJECTION_PAYLOADS,
@@ -128,4 +135,7 @@ LANDED = {
     "wdi_extract": WDI_EXTRACT,
     "weo_extract": WEO_EXTRACT,
     "pages": PAGES,
+    "price_workbooks": WORKBOOK_CELLS,
+    "index_pages": INDEX_PAGES,
+    "index_files": LANDED_LINES,
 }

@@ -50,11 +50,14 @@ REFERENCE = {
     "undernourishment_world": "world_undernourishment_pairs",
     "projection_payloads_parse": "parsed_projection_records",
     "projected_population_rows": "projected_indicator_rows_2022",
+    "projected_crisis_change": "newest_projection_beside_latest",
+    "analysis_revision_history": "analysis_versions",
+    "commodity_price_history": "price_per_month_over_workbooks",
 }
 
 TABLES = ["analysis_records", "projection_payloads", "wdi_extract", "weo_extract",
           "fao_fertilizer", "fao_food_security", "workbook_cells", "landed_lines",
-          "country_codes", "income_groups", "map_shapes", "pages"]
+          "country_codes", "income_groups", "map_shapes", "pages", "price_workbooks"]
 
 
 def duckdb_rows(tables_dir: str, sql_name: str) -> tuple[list[str], list[tuple]]:
