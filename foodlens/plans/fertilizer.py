@@ -13,6 +13,7 @@ from foodlens.operators.metrics import import_dependence
 from foodlens.operators.reshape import pivot_elements
 from foodlens.plans.food_security import CHINA_RECODES
 from foodlens.schemas import FAO_FERTILIZER
+from foodlens.sources.csv_files import headed_csv
 
 POTASH = "Nutrient potash K2O (total)"
 MEAN_YEARS = (2017, 2018, 2019)
@@ -38,12 +39,9 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     rows.
 
     Columns are found by header name; an absent one raises ``KeyError`` with its name.
-    Text stays as written, also with line breaks, and an empty field is null.  A number
-    that cannot be read fails the job.  Files are read side by side, one task each, as a
-    line break inside a text keeps Spark from splitting them.
+    An empty field is null, and a number that cannot be read fails the job.
     """
-    raw = spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"', enforceSchema=False)
-    found = conform_columns(raw, keep=EXTRACT_HEADER)
+    found = conform_columns(headed_csv(spark, path), keep=EXTRACT_HEADER)
     types = {field.name: field.dataType for field in FAO_FERTILIZER}
     ours = {name: name.lower().replace(" ", "_") for name in EXTRACT_HEADER}
     return found.select(*[F.nullif(F.col(name), F.lit("")).cast(types[to]).alias(to)

@@ -47,12 +47,17 @@ def csv_records(lines: DataFrame, path: str, header_line: int = 1,
     return body.join(F.broadcast(header), "path").drop("path")
 
 
+def under_header(name: str, header: Column, cells: Column) -> Column:
+    """The cell under header text ``name`` (exact), null in a short row.  A row
+    whose header lacks the name fails the job: its column was renamed or removed."""
+    position = F.array_position(header, F.lit(name))
+    return F.when(position > 0, F.get(cells, (position - 1).cast("int"))).otherwise(
+        F.raise_error(F.lit(f"column not found: {name}")))
+
+
 def field(name: str) -> Column:
-    """The field of a record under header ``name``; null when the header
-    lacks it or the line is short.  Empty fields are null."""
-    position = F.array_position(F.col("header"), F.lit(name))
-    value = F.get(F.col("fields"), (position - 1).cast("int"))
-    return F.nullif(value, F.lit(""))
+    """The field of a record under header ``name``; empty fields are null."""
+    return F.nullif(under_header(name, F.col("header"), F.col("fields")), F.lit(""))
 
 
 def csv_table(lines: DataFrame, path: str, columns: Mapping[str, str],

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark import cloudpickle
 
+from foodlens.sources.csv_lines import under_header
+
 # The Python code of this module runs inside executor tasks; ship it with the
 # task so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -54,9 +56,8 @@ def sheet_table(grid: DataFrame, path: str, sheets: Sequence[str],
 
 
 def header_field(name: str) -> Column:
-    """The cell under header text ``name`` (exact); null when absent."""
-    position = F.array_position(F.col("header"), F.lit(name))
-    return F.get(F.col("cells"), (position - 1).cast("int"))
+    """The cell under header text ``name`` (exact); an absent header fails the job."""
+    return under_header(name, F.col("header"), F.col("cells"))
 
 
 # ------------------------------------------------------------ xlsx files --

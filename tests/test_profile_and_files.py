@@ -8,6 +8,7 @@ import pytest
 from foodlens import jobs
 from foodlens.plans.fertilizer import EXTRACT_HEADER, read_extract
 from foodlens.plans.price_history import food_price_index_history
+from foodlens.sources.csv_lines import csv_table
 
 
 def test_profile_takes_every_figure_from_its_source(spark, data_dir):
@@ -67,11 +68,11 @@ def test_index_history_follows_the_links_in_their_order(spark):
 
 
 def test_fertilizer_file_comes_back_as_written(spark, tmp_path):
-    # A file made up for this test: other column order, a further column, odd texts.
-    names = ["Note", *reversed(EXTRACT_HEADER)]
+    # A file made up for this test: other column order, unnamed columns, odd texts.
+    names = [*reversed(EXTRACT_HEADER), "", ""]
     text = ' Côte "d\'Ivoire",\r\nnorth\n '
     quoted = '"' + text.replace('"', '""') + '"'
-    row = lambda area, flag: f"x,{flag},1.5e3,t,2019,Potash,7,Use,3,{area},5"
+    row = lambda area, flag: f"{flag},1.5e3,t,2019,Potash,7,Use,3,{area},5,x,"
     (tmp_path / "extract.csv").write_text(
         "﻿" + ",".join(names) + "\n" + "\n".join([row(quoted, ""), row(quoted, ""), row('""', '"A"')]) + "\n",
         encoding="utf-8", newline="")
@@ -85,3 +86,17 @@ def test_fertilizer_file_without_a_column_fails_with_its_name(spark, tmp_path):
     (tmp_path / "extract.csv").write_text(",".join(header) + "\n")
     with pytest.raises(KeyError, match="Item Code"):
         read_extract(spark, str(tmp_path / "extract.csv"))
+
+
+def test_files_of_a_folder_must_share_their_header(spark, tmp_path):
+    for name, header in (("a", EXTRACT_HEADER), ("b", EXTRACT_HEADER[::-1])):
+        (tmp_path / f"{name}.csv").write_text(",".join(header) + "\n" + ",".join("1" * len(header)) + "\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_extract(spark, str(tmp_path)).collect()
+
+
+def test_records_under_a_renamed_header_fail_with_the_missing_name(spark):
+    lines = spark.createDataFrame([("f", 1, "Week,Cases"), ("f", 2, "1,2")], "path string, line_no int, line string")
+    assert csv_table(lines, "f", {"Week": "week"}).collect()[0].week == "1"
+    with pytest.raises(Exception, match="column not found: Deaths"):
+        csv_table(lines, "f", {"Deaths": "deaths"}).collect()
