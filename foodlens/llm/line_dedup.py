@@ -11,7 +11,8 @@ once, and lines that share a variant differ in one inserted character.
 
 Lines are ordered by document id, then line number, null ids first.  A line is kept
 if no earlier line equals it or is one edit away from it.  Lines under ``min_chars``
-characters (blank ones, brackets, list marks) are always kept and match nothing.
+characters match equal lines only, as one edit can make another word of a short one.
+Blank lines are always kept and match nothing.
 Rows with the same id count as the same document.  Null texts have no lines.
 """
 
@@ -67,11 +68,11 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min
     line that it repeats or else itself (first_doc_id, first_line_no)."""
     docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     n = F.length("line")
-    long_enough = n >= min_chars
+    filled = F.col("line").rlike(r"[^\s\p{Z}]")
     lines = staged(docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(
         "doc_id", "line_no", n.alias("n_chars"),
-        F.when(long_enough, F.xxhash64("line")).alias("h1"), F.when(long_enough, F.xxhash64(F.lit(1), "line")).alias("h2"),
-        F.when(long_enough, _halves(F.col("line"), n)).alias("halves")))
+        F.when(filled, F.xxhash64("line")).alias("h1"), F.when(filled, F.xxhash64(F.lit(1), "line")).alias("h2"),
+        F.when(filled & (n >= min_chars), _halves(F.col("line"), n)).alias("halves")))
     distinct = staged(lines.where("h1 is not null").groupBy("h1", "h2", "halves").agg(
         F.min(F.struct("doc_id", "line_no")).alias("first")))
     halves = distinct.select("h1", "h2", "first", F.explode("halves").alias("half"))

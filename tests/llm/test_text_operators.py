@@ -87,7 +87,7 @@ def test_repeated_lines_against_all_pairs(spark):
     for i in range(60):
         lines = []
         for _ in range(pick.randrange(5)):
-            line = pick.choice(["alpha beta gamma delta x", "one two three four five", "short"])
+            line = pick.choice(["alpha beta gamma delta x", "one two three four five", "short", "", " \t"])
             for _ in range(pick.randrange(4)):
                 at = pick.randrange(len(line) + 1)
                 line = line[:at] + pick.choice(["", "a", "z"]) + line[at + pick.randrange(2):]
@@ -95,9 +95,8 @@ def test_repeated_lines_against_all_pairs(spark):
         rows.append((i, "\n".join(lines)))
     rows.append(rows[5])
     lines = [((i is not None, i or 0), n, x) for i, t in rows if t is not None for n, x in enumerate(t.split("\n"))]
-    long = [x for x in lines if len(x[2]) >= 20]
-    want = sorted((i, n, min([(i, n)] + [(j, m) for j, m, y in long if len(x) >= 20 and (j, m) < (i, n) and within_one_edit(x, y)]))
-                  for i, n, x in lines)
+    same = lambda x, y: x.strip() and (x == y or min(len(x), len(y)) >= 20 and within_one_edit(x, y))
+    want = sorted((i, n, min([(i, n)] + [(j, m) for j, m, y in lines if (j, m) < (i, n) and same(x, y)])) for i, n, x in lines)
     place = lambda i, n: ((i is not None, i or 0), n)
     got = line_dedup.repeated_lines(docs(spark, rows)).collect()
     assert sorted((*place(r.doc_id, r.line_no), place(r.first_doc_id, r.first_line_no)) for r in got) == want
@@ -106,6 +105,12 @@ def test_repeated_lines_against_all_pairs(spark):
     assert kept.count() == 3 and kept.columns == ["doc_id", "text", "key", "component_id"]
 
 
+def test_short_repeated_lines_leave_no_stub(spark):
+    copy = "Menu\n\na line of more than twenty characters\nShare"
+    kept = line_dedup.without_repeated_lines(docs(spark, [(1, copy), (2, copy), (3, "Menu\nMend")]))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, copy), (3, "Mend")]
+
+
 @pytest.mark.parametrize("words,percent", [(3, 85), (5, 80)])
 def test_near_duplicates_against_all_pairs(spark, words, percent):
     pick = random.Random(words)
