@@ -30,7 +30,7 @@ def compare_blocks(rows: DataFrame, key: str, member: str, kernel: Callable, sch
             .withColumn("_side", F.when(F.col("_part") <= F.col("_other"), 0).otherwise(1))
             .withColumn("_single", F.col("_part") == F.col("_other"))
             .drop("_n", "_parts", "_other", "_part"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
+    total = counts.agg(F.sum(F.col("_n") * F.ceil(F.col("_n") / most))).first()[0] or 0  # with the repeated rows
     rows = rows.withColumn("_bin", F.pmod("_block", F.lit(total // bin_rows + 1)))
 
     def compared(table: pa.Table) -> pa.Table:
