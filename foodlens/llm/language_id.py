@@ -5,12 +5,13 @@ trigrams then score it in each of those.  The Viterbi algorithm labels the words
 of a text with the best sequence of languages, where each change of language costs
 ``SWITCH``, so a text in two languages falls into spans instead of being averaged.
 The text's language is the one with the most letters in its spans, and its score is
-their share of all letters.
+their share of all letters.  Words in a script that no learned language uses are
+``und``: they count towards all letters but towards no language.
 
 A model is learned from at most ``most_docs`` labelled texts (those with the
 smallest hash of their key), which bounds the learning, not what is labelled; it is
-a table of fixed size.  Null texts and texts without letters are ``und`` with score
-0 and have no spans.
+a table of fixed size.  Texts without a word in any learned script are ``und`` with
+score 0; null texts and texts without letters also have no spans.
 """
 
 from __future__ import annotations
@@ -78,7 +79,8 @@ class LanguageModel:
         return (np.where(used, scores, -1e4) * known).astype(np.float32), np.diff(first, append=len(grams))
 
     def label(self, texts: list[str], switch: float = SWITCH) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The language index of every word of each text, and the words' letters."""
+        """The language index of every word of each text (-1 without a learned script),
+        and the words' letters."""
         found = [self.word_scores(t) for t in texts]
         counts = np.array([len(n) for _, n in found])
         order = np.argsort(-counts, kind="stable")
@@ -107,6 +109,7 @@ class LanguageModel:
             at = first[:n] + t
             labels[at] = state[:n]
             state[:n] = np.where(stays[at, state[:n]], state[:n], best[at])
+        labels[~scores.any(axis=1)] = -1
         begins = np.empty(len(texts), np.int64)
         begins[order] = first
         return [(labels[b:b + len(n)], n) for b, (_, n) in zip(begins, found)]
@@ -114,6 +117,7 @@ class LanguageModel:
     def languages_of(self, texts: list[str | None]) -> list[tuple[str, float, list[tuple[str, int]]]]:
         """Language, score and spans (language, words) of each text."""
         out, at = [], 0
+        names = [*self.languages, UNKNOWN]  # -1 is the last
         while at < len(texts):
             size, end = 0, at
             while end < len(texts) and size < SLICE_CHARS * 8:
@@ -123,10 +127,11 @@ class LanguageModel:
                 if not len(labels):
                     out.append((UNKNOWN, 0.0, []))
                     continue
-                share = np.bincount(labels, letters, len(self.languages)) / letters.sum()
-                cuts = np.flatnonzero(np.diff(labels, prepend=-1))
-                spans = [(self.languages[labels[c]], int(n)) for c, n in zip(cuts, np.diff(cuts, append=len(labels)))]
-                out.append((self.languages[int(share.argmax())], float(share.max()), spans))
+                known = labels >= 0
+                share = np.bincount(labels[known], letters[known], len(self.languages)) / letters.sum()
+                cuts = np.flatnonzero(np.diff(labels, prepend=-2))
+                spans = [(names[labels[c]], int(n)) for c, n in zip(cuts, np.diff(cuts, append=len(labels)))]
+                out.append((names[int(share.argmax()) if known.any() else -1], float(share.max()), spans))
             at = end
         return out
 
@@ -161,7 +166,8 @@ def learn(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
     for kind, table in (("trigram", grams), ("script", scripts)):
         own = counts[counts["kind"] == kind]
         table[own["feature"].to_numpy(int), np.searchsorted(languages, own["lang"].to_numpy(str))] += own["n"].to_numpy(int)
-    used = scripts > 0.01 * np.maximum(scripts.sum(axis=0), 1)
+    # Without labelled texts the only language is the unknown one, in any script.
+    used = (scripts > 0.01 * scripts.sum(axis=0)) | (scripts.sum(axis=0) == 0)
     return LanguageModel(list(languages), np.log(grams / grams.sum(axis=0)).astype(np.float32), used)
 
 

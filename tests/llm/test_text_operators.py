@@ -151,7 +151,15 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     lang, score, spans = model.languages_of([text("aa", 30) + " " + text("bb", 20)])[0]
     assert lang == "aa" and 0.4 < score < 0.8 and [s[0] for s in spans] == ["aa", "bb"]
     found = docs(spark, enumerate(ODD_TEXTS)).select("text", language_id.language(docs(spark, []), model, F.col("text")).alias("f")).collect()
-    assert all((r.f.lang == "und") == (not any(c.isalpha() for c in r.text or "")) for r in found)
+    learned = lambda c: c.isalpha() and c not in "日本語テスト"  # Latin or Cyrillic, or next to it
+    assert all((r.f.lang == "und") == (not any(learned(c) for c in r.text or "")) for r in found)
+
+
+def test_scripts_that_no_language_uses_lower_the_score(spark):
+    rows = [(i, text, lang) for i, (text, lang) in enumerate([("the thing and other", "aa"), ("une question ou deux", "bb")] * 5)]
+    model = language_id.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages_of(["这是 一个 测试", "это проверка"]) == [("und", 0.0, [("und", 3)]), ("und", 0.0, [("und", 2)])]
+    assert model.languages_of(["the thing проверка"]) == [("aa", 0.5, [("aa", 2), ("und", 1)])]
 
 
 def test_licenses_come_from_the_text_or_the_nearest_directory(spark):
