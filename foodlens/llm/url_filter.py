@@ -5,8 +5,8 @@ longest rule that fits decides.  Pages that no rule covers follow their aliases:
 a page, the canonical link and refresh target it declares, known redirects, and
 the address left without scheme, fragment and tracking parameters name the same
 document.  Connected components over these edges carry a block to every alias,
-unless the page itself or one of its aliases is explicitly allowed.  Everything
-else is allowed.
+unless the page itself or one of its aliases is explicitly allowed.  Rules judge an
+alias whether or not it is a row of the pages.  Everything else is allowed.
 
 Null URLs and URLs without ``://`` have an empty host and path, fit no rule and
 have no alias.  Repeated rows get equal verdicts.
@@ -89,7 +89,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], redirect
     node = F.xxhash64("address").alias("node")
     rows = rows.withColumn("node", node).join(groups, "node", "left").withColumn(
         "component_id", F.coalesce("component_id", "node"))
-    ruled = (rows.where("fit is not null").groupBy("component_id")
+    # Every address with an alias is an end of an edge; many of them were never crawled.
+    ends = edges.select(F.explode(F.array("source", "target")).alias("address")).distinct()
+    fit = rule_for(*host_and_path(F.concat(F.lit("://"), F.col("address"))), rules)
+    ruled = (ends.select(node, fit.alias("fit")).where("fit is not null").join(groups, "node").groupBy("component_id")
              .agg(F.max(F.col("fit.verdict") == "allow").alias("allowed")))
     inherited = F.when(~F.col("allowed"), "block").otherwise("allow")
     return rows.join(ruled, "component_id", "left").select(

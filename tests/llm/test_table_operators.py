@@ -59,6 +59,16 @@ def test_url_rules_and_aliases(spark):
     assert [got[i][3] for i in (8, 9, 10)] == ["allow", "block", "allow"]  # an alias of the first is allowed
 
 
+def test_url_rules_judge_aliases_that_are_no_pages(spark):
+    link = '<link rel="canonical" href="{}">'
+    rows = [("http://a.org/1", link.format("http://x.net/es/1?a=b")), ("http://a.org/2", None), ("http://a.org/3", link.format("http://x.net/es/3")),
+            ("http://x.net/es/3", link.format("http://c.com/3")), ("http://a.org/4", link.format("http://b.org/4"))]
+    df = spark.createDataFrame([(i, u, h) for i, (u, h) in enumerate(rows)], "page_id int, url string, html string")
+    moved = spark.createDataFrame([("http://a.org/2", "http://b.org/2"), ("http://b.org/2", "https://y.net/fr/2")], "source string, target string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(df, URL_RULES, moved).collect()}
+    assert got == {0: "block", 1: "block", 2: "allow", 3: "block", 4: "allow"}
+
+
 def test_mix_keeps_each_source_within_a_block_of_its_weight(spark):
     rows = [(i, "big" if i % 3 else ["b", "c", None][i // 3 % 3], "x" * 10) for i in range(3000)] + [(5000, "big", None), (5001, "d", "")]
     df = spark.createDataFrame(rows, "doc_id long, source string, text string")
