@@ -1,9 +1,10 @@
 """Which licence each file of a tree is under.
 
-Every line and paragraph of a file is compared with licence notices by the cosine of
-their sparse TF-IDF vectors.  Most text is passed over quickly and without loss: the
-heaviest terms of a notice are its anchors, chosen so that all its other terms
-together can't reach the threshold, and only passages with an anchor are scored.
+Every line, sentence and paragraph of a file is compared with licence notices, source
+headers and the wording of licence texts by the cosine of their sparse TF-IDF vectors.
+Most text is passed over quickly and without loss: a passage can't reach the threshold
+unless its terms hold enough of a notice's weight, and nor can any part of it.
+SPDX-License-Identifier lines state the licences they name, with score 1.
 
 A file keeps the licence that its own text states.  Other files inherit from the
 nearest directory above them, their own first, that holds a licence file (LICENSE,
@@ -23,6 +24,7 @@ from collections.abc import Sequence
 from functools import lru_cache
 from math import log, sqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -45,51 +47,107 @@ NOTICES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
+    # Source headers
+    *((name, f"This {work} is free software{mark} you can redistribute it and/or modify it under the terms of the GNU {kind} "
+             f"as published by the Free Software Foundation, {version}")
+      for name, work, mark, kind, number in (
+          ("GPL-2.0", "program", ";", "General Public License", "2"), ("GPL-3.0", "program", ":", "General Public License", "3"),
+          ("LGPL-2.1", "library", ";", "Lesser General Public License", "2.1"), ("LGPL-2.1", "program", ";", "Lesser General Public License", "2.1"),
+          ("LGPL-3.0", "library", ":", "Lesser General Public License", "3"), ("LGPL-3.0", "program", ":", "Lesser General Public License", "3"),
+          ("AGPL-3.0", "program", ":", "Affero General Public License", "3"))
+      for version in (f"either version {number} of the License, or (at your option) any later version.", f"version {number}.")),
+    # Licence texts
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("GPL-1.0", "GNU GENERAL PUBLIC LICENSE Version 1, February 1989"),
+    ("LGPL-2.0", "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GFDL-1.2", "GNU Free Documentation License Version 1.2, November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008"),
+    ("Artistic-1.0", "The intent of this document is to state the conditions under which a Package may be copied, such that the Copyright "
+                     "Holder maintains some semblance of artistic control over the development of the package, while giving the users of "
+                     "the package the right to use and distribute the Package in a more-or-less customary fashion, plus the right to make "
+                     "reasonable modifications."),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+            "files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, "
+            "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
+            "Software is furnished to do so, subject to the following conditions:"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                     "products derived from this software without specific prior written permission."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *((f"CC-{code}-4.0", text) for code, words in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+      for text in (f"This work is licensed under a Creative Commons {words} 4.0 International License.",
+                   f"Creative Commons {words} 4.0 International Public License", f"Licensed under CC {code} 4.0.")),
+    ("CC0-1.0", "Creative Commons CC0 1.0 Universal"),
 )
+#: Words of any text; they weigh nothing.
+EVERYDAY = frozenset("a an and any are as at be for from has have in is it its not of on or so that the their they this to was were which with you".split())
 _TERM = re.compile(r"[a-z0-9]+(?:[-.][a-z0-9]+)*")
+_PARAGRAPH = re.compile(r"\n[^\w\n]*\n")  # lines of comment marks part paragraphs too
+_SENTENCE = re.compile(r"(?<!\W)[^\w.!?]*+[.!?](?!\w)\W*+(?=[A-Z])")
+_SPDX = re.compile(r"(?im)\bSPDX-License-Identifier:[ \t]*([(]*[a-z0-9][\w.+-]*[)]*(?:[ \t]+(?:and|or|with)[ \t]+[(]*[a-z0-9][\w.+-]*[)]*)*)[^\w\n]*$")
 
 
 class Notices:
-    """TF-IDF vectors of the notices, and their anchors."""
+    """TF-IDF vectors of the notices."""
 
     def __init__(self, notices: Sequence[tuple[str, str]], threshold: float):
         terms = [Counter(_TERM.findall(text.lower())) for _, text in notices]
         found = Counter(t for own in terms for t in own)
+        self.names = [name for name, _ in notices]
+        self.spelled = {name.lower(): name for name in self.names}
         self.unseen = log(1 + len(notices)) + 1
-        self.idf = {t: log((1 + len(notices)) / (1 + n)) + 1 for t, n in found.items()}
+        self.idf = {t: log((1 + len(notices)) / (1 + n)) + 1 for t, n in found.items()} | dict.fromkeys(EVERYDAY, 0.0)
         self.threshold = threshold
-        self.vectors = [(name, self.unit(own)) for (name, _), own in zip(notices, terms)]
-        self.anchors = set()
-        for _, vector in self.vectors:
-            rest = 1.0
-            for term, weight in sorted(vector.items(), key=lambda x: (-x[1], x[0])):
-                if rest < threshold ** 2 - 1e-9:
-                    break
-                self.anchors.add(term)
-                rest -= weight ** 2
-
-    def unit(self, terms: Counter) -> dict[str, float]:
-        weights = {t: n * self.idf.get(t, self.unseen) for t, n in terms.items()}
-        norm = sqrt(sum(w * w for w in weights.values()))
-        return {t: w / norm for t, w in weights.items()}
+        self.row = {t: i for i, t in enumerate(found)}
+        self.weights = np.zeros((len(found), len(notices)))
+        for i, own in enumerate(terms):
+            for t, n in own.items():
+                self.weights[self.row[t], i] = n * self.idf[t]
+        self.weights /= np.maximum(np.sqrt((self.weights ** 2).sum(axis=0)), 1e-9)
+        self.squares = self.weights ** 2
+
+    def may_match(self, terms: list[str]) -> bool:
+        """Whether a passage of some of these terms can reach the threshold."""
+        rows = [self.row[t] for t in self.row.keys() & terms]
+        return bool(rows) and self.squares[rows].sum(axis=0).max() >= self.threshold ** 2 - 1e-9
+
+    def match(self, terms: list[str]) -> tuple[float, str]:
+        """The negative cosine and the name of the notice nearest to a passage.  One term
+        in common is not enough, as "mit" is also a German word."""
+        counts = Counter(terms)
+        norm = sqrt(sum((n * self.idf.get(t, self.unseen)) ** 2 for t, n in counts.items()))
+        known = [t for t in counts if t in self.row]
+        weights = self.weights[[self.row[t] for t in known]]
+        scores = np.array([counts[t] * self.idf[t] for t in known]) @ weights / norm * (np.count_nonzero(weights, axis=0) > 1)
+        return min(zip((-scores.round(9)).tolist(), self.names))
+
+    def named(self, text: str) -> list[str]:
+        """The licences in SPDX lines; exceptions and later versions don't count."""
+        ids = [x for found in _SPDX.findall(text) for x in re.findall(r"[\w.+-]+", re.sub(r"(?i)\swith\s+\S+", "", found))]
+        ids = [re.sub(r"(?i)(-only|-or-later|\+)$", "", x) for x in ids if x.lower() not in ("and", "or", "none", "noassertion")]
+        return [self.spelled.get(x.lower(), x) for x in ids]
 
     def best(self, text: str) -> tuple[str, float] | None:
         """The licence that a text states, with its cosine."""
-        text = text.lower()
-        anchors = [a for a in self.anchors if a in text]
-        if not anchors:
-            return None
-        found = []
-        passages = text.split("\n")
-        if "\n" in text:
-            passages += re.split(r"\n[ \t\r]*\n", text)
-        for passage in dict.fromkeys(passages):
-            if any(a in passage for a in anchors):
-                terms = Counter(_TERM.findall(passage))
-                if not self.anchors.isdisjoint(terms):
-                    vector = self.unit(terms)
-                    found += [(-round(sum(w * vector.get(t, 0.0) for t, w in own.items()), 9), name)
-                              for name, own in self.vectors]
+        found = [(-1.0, name) for name in self.named(text)] if "spdx-license-identifier" in (lower := text.lower()) else []
+        if self.may_match(_TERM.findall(lower)):
+            paragraphs = dict.fromkeys(_PARAGRAPH.split(text))
+            for paragraph in paragraphs:
+                if len(paragraphs) == 1 or self.may_match(_TERM.findall(paragraph.lower())):
+                    for passage in dict.fromkeys([paragraph, *paragraph.split("\n"), *_SENTENCE.split(paragraph)]):
+                        terms = _TERM.findall(passage.lower())
+                        if self.may_match(terms):
+                            found.append(self.match(terms))
         score, name = min(found, default=(0.0, ""))
         return (name, min(1.0, -score)) if -score >= self.threshold else None
 
