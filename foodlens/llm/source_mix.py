@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from foodlens.llm.staging import staged
 
 BLOCK_CHARS = 1 << 15
+SLOTS_EACH = 25  # slots a cycle for each source, if the smallest shares need them
 BUCKETS = 4096  # parts of a source that are put in order on their own
 
 
@@ -34,12 +35,18 @@ def _name(source: str) -> Column:
 def tempered_weights(docs: DataFrame, exponent: float = 0.5, slots: int = 500,
                      source: str = "source", text: str = "text") -> DataFrame:
     """``(source, weight)``: each source's share of the text raised to ``exponent``
-    (1 keeps the shares, 0 makes them equal), in slots of a cycle of about ``slots``."""
+    (1 keeps the shares, 0 makes them equal), in slots of a cycle.
+
+    A cycle has about ``slots`` slots, or with many sources as many as give the smallest
+    share one, up to ``SLOTS_EACH`` for each source.  Still smaller shares are raised to
+    one slot, which takes at most a 25th of the cycle from the others."""
     size = F.sum(F.length(F.coalesce(F.col(text).cast("string"), F.lit(""))) + 1.0)
     sizes = docs.groupBy(F.col(source).cast("string").alias("source")).agg(F.pow(size, F.lit(exponent)).alias("size"))
-    return sizes.agg(F.collect_list(F.struct("source", "size")).alias("all")).selectExpr(f"""
+    every = sizes.agg(F.collect_list(F.struct("source", "size")).alias("all"), F.sum("size").alias("total"),
+                      F.min("size").alias("least"), F.count("*").alias("n"))
+    return every.withColumn("slots", F.expr(f"greatest({slots}, least(ceil(total / least), {SLOTS_EACH} * n))")).selectExpr("""
         inline(transform(all, s -> named_struct('source', s.source, 'weight', greatest(1L, cast(round(
-            {slots} * s.size / aggregate(all, 0D, (sum, x) -> sum + x.size)) as bigint)))))""")
+            slots * s.size / total) as bigint)))))""")
 
 
 # From the list of all sources (name, blocks, weight): the cycles at which the mix
@@ -55,17 +62,25 @@ select first_cycle, starts, base, shares, aggregate(shares, 0L, (n, s) -> n + s.
 where size(shares) > 0
 """
 
+# Shares of equal count have the same deadlines and take turns, so a cycle of many small
+# sources has few kinds of share.
+KINDS = """
+transform(array_sort(array_distinct(transform(shares, s -> s.count))), n -> named_struct(
+  'count', n, 'members', filter(transform(shares, (s, i) -> if(s.count = n, i, null)), i -> i is not null)))
+"""
+
 # Earliest deadline first over one cycle.  The state holds how many blocks of each
-# share have run, and the share that took each slot.
+# kind have run, and the share that took each slot.
 SCHEDULE = """
 aggregate(sequence(0L, cycle_slots - 1),
-  named_struct('ran', transform(shares, s -> 0L), 'slots', cast(array() as array<int>)),
+  named_struct('ran', transform(kinds, k -> 0L), 'slots', cast(array() as array<int>)),
   (state, t) -> transform(array(
-    array_min(transform(shares, (s, i) ->
-      if(state.ran[i] < s.count and (state.ran[i] * cycle_slots) div s.count <= t,
-         named_struct('due', ((state.ran[i] + 1) * cycle_slots + s.count - 1) div s.count, 'share', i), null))).share),
+    array_min(transform(kinds, (k, i) ->
+      if(state.ran[i] < k.count * size(k.members) and (state.ran[i] div size(k.members) * cycle_slots) div k.count <= t,
+         named_struct('due', ((state.ran[i] div size(k.members) + 1) * cycle_slots + k.count - 1) div k.count, 'kind', i), null))).kind),
     pick -> named_struct('ran', transform(state.ran, (n, i) -> if(i = pick, n + 1, n)),
-                         'slots', concat(state.slots, array(pick))))[0]).slots
+                         'slots', concat(state.slots, array(
+                            kinds[pick].members[cast(state.ran[pick] % size(kinds[pick].members) as int)]))))[0]).slots
 """
 
 
@@ -91,7 +106,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, key: str = "doc_id", source
                .join(given, "name", "left")
                .withColumn("weight", F.greatest(F.lit(1).cast("long"), F.coalesce("weight", F.lit(1)))))
     every = sources.agg(F.collect_list(F.struct("name", "blocks", "weight")).alias("all"))
-    cycles = staged(spark.sql(CYCLES, sources=every))
+    cycles = staged(spark.sql(CYCLES, sources=every).withColumn("kinds", F.expr(KINDS)))
     slots = cycles.select("first_cycle", "base", "cycle_slots", "shares",
                           F.posexplode(F.expr(SCHEDULE)).alias("at", "share"))
     nth = Window.partitionBy("first_cycle", "name").orderBy("at")

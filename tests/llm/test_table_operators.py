@@ -88,3 +88,13 @@ def test_mix_keeps_each_source_within_a_block_of_its_weight(spark):
     assert source_mix.mix_sources(df.limit(0), source_mix.tempered_weights(df)).count() == 0
     ordered = source_mix.mixed_order(df, mix)
     assert ordered.columns == df.columns and ordered.count() == len(rows)
+
+
+def test_a_large_source_keeps_its_share_among_many_small_ones(spark):
+    df = spark.range(2000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("source"),
+                                  F.expr("repeat('x', if(id = 0, 99949, 99))").alias("text"))  # a third of the text
+    weights = {r.source: r.weight for r in source_mix.tempered_weights(df).collect()}
+    want = 99950 ** 0.5 / (99950 ** 0.5 + 1999 * 10)
+    assert abs(weights["0"] / sum(weights.values()) / want - 1) < 0.05
+    slots = sorted((r.slot, r.source) for r in source_mix.mix_sources(df, source_mix.tempered_weights(df), block_chars=100).collect())
+    assert len(slots) == 2000
