@@ -32,12 +32,20 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies, and one row of it."""
-    copies = staged(near_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct())
-    kept = docs.join(copies, "doc_id", "left_anti")
-    repeated = staged(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    """Keep the first document of each group of near copies, and one row of it.
+
+    Of different texts that share an id, one keeps the id here and the others get
+    numbers of their own, so each is judged by its text."""
+    own = F.xxhash64("text")
+    repeated = staged(docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("_id")).agg(
+        F.count("*").alias("_rows"), F.min(own).alias("_first")).where("_rows > 1"))
+    number = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(2 ** 62 - 1)).bitwiseOR(F.lit(2 ** 62))
+    rows = staged(docs.join(repeated, F.col("doc_id") == F.col("_id"), "left").withColumn(
+        "_number", F.when(own != F.col("_first"), number).otherwise(F.col("doc_id"))))
+    copies = staged(near_dedup.near_duplicates(rows, "_number").where("not kept").select(F.col("doc_id").alias("_number")).distinct())
+    kept = rows.join(copies, "_number", "left_anti")
+    once = kept.where("_rows is not null").dropDuplicates(["_number"])
+    return kept.where("_rows is null").unionByName(once).select(*docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

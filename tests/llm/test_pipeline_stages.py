@@ -45,6 +45,14 @@ def test_stages_keep_clean_documents_and_their_columns(spark, rows):
     assert {(r.doc_id, r.text) for r in docs.collect()} == {(i, t) for i, t, _, _ in rows if i in ids}
 
 
+def test_different_documents_that_share_an_id_stay(spark, rows):
+    one, two, three = (rows[i][1] for i in (0, 2, 4))
+    docs = table(spark, [(i, t, "aa", "web") for i, t in [(1, one), (7, two), (7, three), (7, three), (7, one), (8, two)]])
+    found = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in found.collect() if r.text != two) == sorted([(1, one), (7, three)])
+    assert found.where(F.col("text") == two).count() == 1
+
+
 def test_last_stage_encodes_every_row(spark, rows, tokenizer_dir):
     _, encode = corpus_pipeline.STAGES[-1]
     found = encode(spark, table(spark, rows), "").collect()
