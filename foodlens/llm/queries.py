@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from foodlens.llm import embedding_dedup, exact_dedup, language_id, line_dedup, near_dedup, sentence_pieces, source_mix, token_counts, url_filter
+from foodlens.llm import (
+    embedding_dedup, exact_dedup, hard_negatives, language_id, line_dedup, near_dedup, packing, phrases,
+    sentence_pieces, source_mix, token_counts, url_filter)
 from foodlens.sources.tables import table_path
 
 
@@ -83,3 +85,22 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are near copies (85 % of their three-word shingles) and which stay."""
     return near_dedup.near_duplicates(_read(spark, tables_dir, "documents"), words=3, percent=85)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None, end: int = 2) -> DataFrame:
+    """Where every piece of every document lies in the packed sequences, with a digest
+    of its token ids."""
+    packed = packing.pack_documents(_read(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json", tokenizer_dir), end)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "context", "step")
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; every seventh has the next label,
+    so that nearby rows differ in it."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(_read(spark, tables_dir, "embeddings"), F.col("id") % 100 == 0, label=label)
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of two or three words that belong together most in each language."""
+    return phrases.collocations(_read(spark, tables_dir, "documents"))
