@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,7 +35,7 @@ UNKNOWN = "und"
 SLICE_BYTES = 1 << 23  # text handled at a time
 MOST_BUCKETS = 1 << 27  # a bit each is sent to the tasks
 ROUND_WORDS = 1 << 28  # words counted in one round, on average
-TRIE_PHRASES = 1 << 21  # phrases of a trie, on average
+TRIE_PHRASES = 1 << 20  # phrases of a trie, on average
 _BLOCK = 1 << 16  # buckets summed together
 
 _KIND = np.zeros(256, np.uint8)  # 0 in a word, 1 between words, 2 between pieces
@@ -185,21 +186,21 @@ class PhraseTrie:
         self.words, self.languages = coded.dictionary, named.dictionary
         self.digits = max(1, -(-len(self.words).bit_length() // 7))
         sizes = pc.list_value_length(split).to_numpy()
-        codes = np.full((len(phrases), longest), -1, np.int64)
-        codes[np.arange(longest) < sizes[:, None]] = coded.indices.to_numpy()
-        keys = [self.symbols(named.indices.to_numpy())] + [self.symbols(c) for c in codes.T]
-        self.trie = DoubleArray(np.concatenate(keys, axis=1))
+        codes, first = coded.indices.to_numpy(), np.cumsum(sizes) - sizes
+        words = (np.where(i < sizes, codes[np.minimum(first + i, len(codes) - 1)], -1) for i in range(longest))
+        columns = (column for numbers in chain([named.indices.to_numpy()], words) for column in self.symbols(numbers))
+        self.trie = DoubleArray(len(phrases), columns)
         order = np.argsort(self.trie.accepting)
         self.states, self.ids = self.trie.accepting[order], ids[order]
         roots = np.full(len(self.languages), self.trie.root)
-        for column in self.symbols(np.arange(len(self.languages))).T:
+        for column in self.symbols(np.arange(len(self.languages))):
             roots = self.trie.step(roots, column)
         self.roots = np.append(roots, -1)  # the last is for unknown languages
 
-    def symbols(self, codes: np.ndarray) -> np.ndarray:
+    def symbols(self, numbers: np.ndarray) -> Iterator[np.ndarray]:
         """The digits of word numbers, high ones first; -1 for no word."""
-        digits = codes[:, None] >> (7 * np.arange(self.digits)[::-1]) & (SYMBOLS - 1)
-        return np.where(codes[:, None] < 0, -1, digits)
+        for shift in range(7 * (self.digits - 1), -1, -7):
+            yield np.where(numbers < 0, -1, numbers >> shift & (SYMBOLS - 1))
 
     def ends(self, words: Words, longest: int) -> Iterator[np.ndarray]:
         """The states reached after 2, 3, ... words, from every position that gets so far."""
@@ -248,9 +249,10 @@ def phrase_counts(texts: DataFrame, total_words: int, support: int, longest: int
         tries = candidates.count() // TRIE_PHRASES + 1
         for part in range(tries):
             mine = candidates.where(F.pmod(F.xxhash64("phrase"), F.lit(tries)) == part)
-            held = mine.select("id", "lang", "phrase").toArrow().combine_chunks()
+            held = mine.select("id", "lang", "phrase").toArrow()
             if len(held):
                 trie = PhraseTrie(held["id"].to_numpy(), *(held[c].combine_chunks() for c in ("lang", "phrase")), longest)
+                del held
                 found.append(staged(_occurrences(texts, trie, longest).where(F.col("a") >= support).join(mine, "id").select("lang", "phrase", "a")))
     if not found:
         return texts.sparkSession.createDataFrame([], "lang string, phrase string, a long")

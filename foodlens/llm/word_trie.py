@@ -7,6 +7,8 @@ all positions of a text together.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 SYMBOLS = 128  # symbols are below this number
@@ -14,12 +16,13 @@ DRAWS = 1000  # bases that a node may try
 
 
 class DoubleArray:
-    """The trie of ``keys``, a table with one row for each key; -1 ends a key early."""
+    """The trie of ``count`` keys, given symbol by symbol: ``columns`` yields every key's
+    first symbol, then every key's second, and so on.  -1 ends a key early."""
 
-    def __init__(self, keys: np.ndarray):
-        parent = np.zeros(len(keys), np.int64)  # node each key has reached; 0 is the root
+    def __init__(self, count: int, columns: Iterable[np.ndarray]):
+        parent = np.zeros(count, np.int64)  # node each key has reached; 0 is the root
         parents, symbols, nodes = [], [], 1
-        for column in keys.T:
+        for column in columns:
             going = column >= 0
             edges, child = np.unique(parent[going] * SYMBOLS + column[going], return_inverse=True)
             parents.append(edges // SYMBOLS)

@@ -61,7 +61,7 @@ def test_trie_knows_its_keys_only():
     draw = np.random.default_rng(6)
     keys = np.unique(draw.integers(0, 128, (5000, 3)) // [[1, 2, 40]], axis=0)
     known, held = keys[::2], {tuple(k) for k in keys[::2].tolist()}
-    trie = word_trie.DoubleArray(known)
+    trie = word_trie.DoubleArray(len(known), known.T)
     for key in keys:
         state = np.array([trie.root])
         for symbol in key:
