@@ -18,6 +18,7 @@ a rest.  Rows that share an id are documents of their own with equal ``doc_id``.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -30,11 +31,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 CONTEXTS = (4096, 2048, 1024, 512)
-GROUP_BYTES = 1 << 24  # text of a group; a token takes a byte at least
+GROUP_BYTES = 1 << 23  # text of a group; a token takes a byte at least
 STEP_TOKENS = 1 << 16  # tokens of a training step
-REMEMBERED = 1_000_000  # words whose ids a worker keeps; it starts anew beyond
+REMEMBERED = 700_000  # words whose ids a worker keeps; it starts anew beyond
 LONG = 64  # characters from which a word is not worth keeping
-SLICE_BYTES = 1 << 24  # text tokenized at a time
+LATIN_END = 0x250  # letters before it are letters to every library
+SLICE_BYTES = 1 << 23  # text tokenized at a time
 
 PIECE = pa.schema([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()),
                    ("sequence_id", pa.int64()), ("offset", pa.int64()), ("context", pa.int32()), ("step", pa.int64())])
@@ -42,7 +44,7 @@ PIECE = pa.schema([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.bin
 
 class WordIds(dict):
     """Token ids (little-endian uint32) by word, for tokenizers that split at white
-    space and drop it; words not yet met are encoded when asked for."""
+    space and drop it."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -51,36 +53,38 @@ class WordIds(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.parts: dict[str, bytes] = {}
-
-    def part(self, text: str) -> bytes:
-        """Ids of one pre-token."""
-        found = self.parts.get(text)
-        if found is None:
-            found = np.array([t.id for t in self.tokenizer.model.tokenize(text)], "<u4").tobytes()
-            if len(text) <= LONG:
-                if len(self.parts) >= REMEMBERED:
-                    self.parts.clear()
-                self.parts[text] = found
-        return found
+        self.normalize = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelled = {ord(c): split(c)[0][0] for c in map(chr, range(128, LATIN_END)) if c.isalpha()}
+        self.ends = {"": b"", **{mark: self._any(mark) for mark in ".,"}}
+
+    def _part(self, text: str) -> bytes:
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(text)]).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
+    def _any(self, word: str) -> bytes:
         if any(s in word for s in self.specials):
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        else:
-            normalizer = self.tokenizer.normalizer
-            normal = normalizer.normalize_str(word) if normalizer else word
-            if normal.isascii() and normal.isalpha():
-                ids = self.part(normal)
-            elif normal.isascii() and normal[-1:] in (".", ",") and normal[:-1].isalpha():
-                ids = self.part(normal[:-1]) + self.part(normal[-1])
-            else:
-                ids = b"".join(self.part(p) for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
-        if len(word) <= LONG:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = ids
-        return ids
+            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        return b"".join(self._part(p) for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.normalize(word)))
+
+    def of(self, words: list[str]) -> list[bytes]:
+        """The ids of each of these (distinct) words."""
+        new = {w: None for w in words if w not in self}
+        plain = [w for w in new if (w[:-1] if w[-1:] in self.ends else w).isalpha()]
+        for word, normal in zip(plain, self.normalize(" ".join(plain)).split(" ")):
+            end = normal[-1:] if normal[-1:] in self.ends else ""
+            stem = normal.removesuffix(end)
+            if stem.isascii() and stem.isalpha():  # one pre-token, and perhaps a mark
+                new[word] = self._part(stem) + self.ends[end]
+            elif stem.isalpha() and ord(max(stem)) < LATIN_END:
+                new[word] = self._part(stem.translate(self.spelled)) + self.ends[end]
+        for word, ids in new.items():
+            if ids is None:
+                new[word] = self._any(word)
+        found = [new[w] if w in new else self[w] for w in words]
+        if len(self) + len(new) > REMEMBERED:
+            self.clear()
+        self.update((w, ids) for w, ids in new.items() if len(w) <= LONG)
+        return found
 
 
 @lru_cache(maxsize=2)
@@ -96,7 +100,7 @@ def encode_texts(words: WordIds, texts: pa.Array, end: int) -> tuple[np.ndarray,
         texts = pc.replace_substring(texts, blank, " ")
     split = pc.split_pattern(texts.cast(pa.large_string()), " ")
     coded = split.flatten().dictionary_encode()
-    found = [words[w] for w in coded.dictionary.to_pylist()] + [np.uint32(end).astype("<u4").tobytes()]
+    found = words.of(coded.dictionary.to_pylist()) + [np.uint32(end).astype("<u4").tobytes()]
     sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
     flat = np.frombuffer(b"".join(found), "<u4")
     ends = np.cumsum(pc.list_value_length(split).to_numpy())
