@@ -14,11 +14,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from foodlens.plans import (
-    commodities, countries as country_plans, country_profile, fertilizer, food_security,
+    commodities, countries as country_plans, country_profile, crisis, fertilizer, food_security,
     indicators, outlook, phases, price_history, projections, snapshot, spending)
 from foodlens.publish import (
     chart_path, output_root, publish_chart, save_table, table_path)
 from foodlens.sources import store
+from foodlens.sources.fingerprint import fingerprints
 from foodlens.sources.pages import download_link
 from foodlens.sources.sinks import read_file_lines, write_chart_csv, write_charts
 from foodlens.sources.tables import read_landed
@@ -147,6 +148,24 @@ def analysis_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame
     return phases.revision_history(_t(spark, tables_dir, "analysis_records"))
 
 
+def crisis_people_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People in crisis per country and month, from the latest analysis in force."""
+    return crisis.people_by_month(_t(spark, tables_dir, "analysis_records"),
+                                  _t(spark, tables_dir, "country_codes"))
+
+
+def crisis_totals_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People and countries per phase by continent, income level, both and overall."""
+    return crisis.totals_by_group(_latest(spark, tables_dir), _t(spark, tables_dir, "country_codes"),
+                                  _t(spark, tables_dir, "income_groups"))
+
+
+def analysis_indicators_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each analysis beside the stunting and GDP per capita known for its own year."""
+    return crisis.indicators_as_of(*(_t(spark, tables_dir, name) for name in (
+        "analysis_records", "country_codes", "wdi_extract", "weo_extract")))
+
+
 def live_phase_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People and countries per phase over the latest analyses."""
     return phases.totals_by_phase(_latest(spark, tables_dir))
@@ -330,6 +349,13 @@ def africa_stunting_latest(spark: SparkSession, tables_dir: str, by: str = "cont
                                           by=by, values=values)
 
 
+def stunting_correlates(spark: SparkSession, tables_dir: str,
+                        code: str = indicators.STUNTING) -> DataFrame:
+    """How every indicator series goes with stunting across countries and years."""
+    return indicators.correlations(_t(spark, tables_dir, "wdi_extract"),
+                                   _t(spark, tables_dir, "country_codes"), code)
+
+
 def country_indicator_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest value of every series per country with its attributes."""
     return country_plans.indicator_profile(
@@ -436,6 +462,14 @@ def projected_crisis_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return projections.projected_change(newest, _latest(spark, tables_dir))
 
 
+def projection_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each projection beside the latest analysis of the period that it spoke of."""
+    codes = _t(spark, tables_dir, "country_codes")
+    return projections.projection_outcomes(
+        projections.dated_projections(_t(spark, tables_dir, "projection_payloads"), codes),
+        phases.flatten_analyses(_t(spark, tables_dir, "analysis_records"), codes))
+
+
 # ----------------------------------------------------------- web pages --
 
 def download_link_extract(spark: SparkSession, tables_dir: str, label: str = "CSV",
@@ -499,6 +533,11 @@ def commodity_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_history.commodity_price_history(_t(spark, tables_dir, "price_workbooks"))
 
 
+def commodity_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly prices without gaps, each beside its ratio to the price a year before."""
+    return price_history.monthly_changes(commodity_price_history(spark, tables_dir))
+
+
 def food_price_index_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest and first published value of every food price index and month over the
     files that the download page has linked, and its revisions."""
@@ -513,52 +552,109 @@ REFRESH_CHARTS = ["ipc_data", "ipc_phase_2", "ipc_phase_3", "ipc_phase_4", "ipc_
                   "food_commodity_chart", "ifpri_restriction", "potash_map"]
 
 
+def _phase_charts(t) -> dict:
+    # The records are read once for the table and its five rankings.
+    table = phases.live_phase_table(
+        phases.phase_analyses_latest(t("analysis_records"), t("country_codes")).checkpoint())
+    return {"ipc_data": (table, [F.col("iso_code").asc_nulls_first()], None),
+            **_ranking_charts(phases.phase_rankings(table))}
+
+
+def _stunting_charts(t) -> dict:
+    table = indicators.top_countries_with_benchmark(t("wdi_extract"), t("country_codes"))
+    return {"stunting_top_countries_bar": (table, [F.col("rank")], None)}
+
+
+def _spending_charts(t) -> dict:
+    pooled = spending.pooled_food_share(t("workbook_cells"), t("country_codes"))
+    table = spending.food_share_chart(pooled, outlook.gdp_latest(t("weo_extract")), t("income_groups"))
+    return {"food_share_chart": (table, [F.col("country")], None)}
+
+
+def _price_charts(t) -> dict:
+    return {"food_commodity_chart": (commodities.commodity_chart(t("workbook_cells")), [F.col("period")], None)}
+
+
+def _restriction_charts(t) -> dict:
+    return {"ifpri_restriction": (commodities.export_restrictions(t("landed_lines")), [F.col("Week")], None)}
+
+
+def _fertilizer_charts(t) -> dict:
+    table = fertilizer.dependence_on_shapes(
+        fertilizer.balance(t("fao_fertilizer"), t("country_codes")),
+        country_plans.map_shapes(t("map_shapes")), t("country_codes"))
+    return {"potash_map": (table, [F.col("iso_code").asc_nulls_first(), F.col("dependence")], None)}
+
+
+#: The page's charts in groups: file names, the tables they are made from, and how.
+CHART_GROUPS = [
+    (REFRESH_CHARTS[:6], ["analysis_records", "country_codes"], _phase_charts),
+    (["stunting_top_countries_bar"], ["wdi_extract", "country_codes"], _stunting_charts),
+    (["food_share_chart"], ["workbook_cells", "country_codes", "weo_extract", "income_groups"], _spending_charts),
+    (["food_commodity_chart"], ["workbook_cells"], _price_charts),
+    (["ifpri_restriction"], ["landed_lines"], _restriction_charts),
+    (["potash_map"], ["fao_fertilizer", "country_codes", "map_shapes"], _fertilizer_charts),
+]
+
+
 def refresh_charts(spark: SparkSession, tables_dir: str,
                    run_time: datetime | None = None,
                    out_dir: str | None = None) -> DataFrame:
     """The full refresh: publish the page's eleven chart files, then append
     ``run_time`` to the update log.
 
-    The analysis records are read once: the latest table is checkpointed and
-    both the live table and its rankings come from it.  All files are written
-    by one job and each replaces its earlier version in a single rename.  The
-    log entry is written only after every file is in place, under a name made
-    from ``run_time``, so a rerun after a failure rewrites the files and logs
-    the run once.  Returns one row per published file with its row count.
+    Each file replaces its earlier version in a single rename.  The log entry is
+    written only after every file is in place, under a name made from ``run_time``,
+    so a rerun after a failure rewrites the files and logs the run once.  Returns one
+    row per published file with its row count.
     """
     run_time = run_time or datetime.now()
-    t = lambda name: _t(spark, tables_dir, name)
-    latest = phases.phase_analyses_latest(t("analysis_records"), t("country_codes")) \
-        .checkpoint()
-    table = phases.live_phase_table(latest)
-    countries = t("country_codes")
-    shapes = country_plans.map_shapes(t("map_shapes"))
-    gdp = outlook.gdp_latest(t("weo_extract"))
-    charts = {
-        "ipc_data": (table, [F.col("iso_code").asc_nulls_first()], None),
-        **_ranking_charts(phases.phase_rankings(table)),
-        "stunting_top_countries_bar": (
-            indicators.top_countries_with_benchmark(t("wdi_extract"), countries),
-            [F.col("rank")], None),
-        "food_share_chart": (
-            spending.food_share_chart(spending.pooled_food_share(t("workbook_cells"), countries),
-                                      gdp, t("income_groups")),
-            [F.col("country")], None),
-        "food_commodity_chart": (commodities.commodity_chart(t("workbook_cells")),
-                                 [F.col("period")], None),
-        "ifpri_restriction": (commodities.export_restrictions(t("landed_lines")),
-                              [F.col("Week")], None),
-        "potash_map": (
-            fertilizer.dependence_on_shapes(
-                fertilizer.balance(t("fao_fertilizer"), countries), shapes, countries),
-            [F.col("iso_code").asc_nulls_first(), F.col("dependence")], None),
-    }
-    targets = {name: chart_path(spark, name, out_dir) for name in charts}
-    counts = write_charts(charts, targets)
+    charts = {}
+    for _, _, make in CHART_GROUPS:
+        charts |= make(lambda name: _t(spark, tables_dir, name))
+    counts = write_charts(charts, {name: chart_path(spark, name, out_dir) for name in charts})
     _append_update_log(spark, run_time, out_dir)
     return spark.createDataFrame(sorted(counts.items()), "published string, rows long")
 
 
+def refresh_changed_charts(spark: SparkSession, tables_dir: str, run_time: datetime | None = None,
+                           landed_before: datetime | None = None, out_dir: str | None = None) -> DataFrame:
+    """Publish only the charts whose input tables have changed since the last such
+    refresh, then append ``run_time`` to the update log.
+
+    A fingerprint of each table, whatever the order of its rows, is kept beside the
+    files that were made from it.  It is stored after the files, so a rerun after a
+    failure publishes what was still due.  ``landed_before`` leaves out analysis records
+    that landed later.  Returns ``(published, refreshed, rows)`` for every file.
+    """
+    run_time = run_time or datetime.now()
+
+    def t(name: str) -> DataFrame:
+        table = _t(spark, tables_dir, name)
+        late = name == "analysis_records" and landed_before is not None
+        return table.where(F.col("landed_at") < F.lit(landed_before)) if late else table
+
+    found = fingerprints({name: t(name) for _, inputs, _ in CHART_GROUPS for name in inputs})
+    state_path = table_path(spark, "chart_inputs", out_dir)
+    stored = store.read_latest(spark, state_path, store.as_schema("published string, inputs string, rows long"))
+    before = {row.published: row for row in stored.collect()}  # a row per chart file
+    state, charts = {}, {}
+    for files, inputs, make in CHART_GROUPS:
+        now = " ".join(f"{name}={found[name]}" for name in inputs)
+        if all(f in before and before[f].inputs == now for f in files):
+            state |= {f: (now, before[f].rows) for f in files}
+        else:
+            charts |= make(t)
+            state |= {f: (now, None) for f in files}
+    if charts:
+        counts = write_charts(charts, {name: chart_path(spark, name, out_dir) for name in charts})
+        state |= {name: (state[name][0], rows) for name, rows in counts.items()}
+        save_table(spark.createDataFrame([(name, *kept) for name, kept in sorted(state.items())], stored.schema), state_path)
+    _append_update_log(spark, run_time, out_dir)
+    return spark.createDataFrame([(name, name in charts, rows) for name, (_, rows) in sorted(state.items())],
+                                 "published string, refreshed boolean, rows long")
+
+
 def _append_update_log(spark: SparkSession, run_time: datetime,
                        out_dir: str | None) -> None:
     """One log entry per run, named by its run time (rewriting it is a no-op)."""

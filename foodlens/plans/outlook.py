@@ -48,6 +48,14 @@ def indicator_as_of(weo: DataFrame, target_year: int = 2022, min_year: int = 201
             .select("indicator", "iso_code", "year", "value"))
 
 
+def gdp_per_capita_by_year(weo: DataFrame, min_year: int = 2018) -> DataFrame:
+    """``(iso_code, year, gdp_per_capita)`` of every year from ``min_year`` with a value."""
+    panel = long_panel(weo.where(F.col("weo_subject_code") == GDP_PER_CAPITA))
+    reported = panel.where(F.col("value").isNotNull() & (F.col("year") >= min_year))
+    return reported.groupBy("iso_code", "year").agg(
+        F.max(gdp_in_units(F.col("indicator"), F.col("value"))).alias("gdp_per_capita"))
+
+
 def gdp_latest(weo: DataFrame, year: int = 2022, min_year: int = 2018) -> DataFrame:
     """GDP in US dollars and GDP per capita per country as of ``year``."""
     as_of = indicator_as_of(weo, year, min_year, [GDP, GDP_PER_CAPITA])

@@ -69,6 +69,25 @@ def commodity_price_history(cells: DataFrame) -> DataFrame:
             .withColumnRenamed("reports", "workbooks"))
 
 
+def monthly_changes(history: DataFrame) -> DataFrame:
+    """``(commodity, period, price, filled, ratio_12m)`` for every month between a
+    commodity's first and last price.
+
+    A month without a price lies on the straight line between its neighbours.  Each
+    price brings forth the months up to the next one, so gaps need no calendar table.
+    """
+    by_month = Window.partitionBy("commodity").orderBy("period")
+    following = history.select("commodity", "period", "price", F.lead("period").over(by_month).alias("_next"),
+                               F.lead("price").over(by_month).alias("_next_price"))
+    steps = F.coalesce(F.months_between("_next", "period").cast("int"), F.lit(1))
+    months = following.withColumn("_steps", steps).withColumn("_step", F.explode(F.sequence(F.lit(0), F.col("_steps") - 1)))
+    line = F.col("price") + (F.col("_next_price") - F.col("price")) * F.col("_step") / F.col("_steps")
+    filled = months.select("commodity", F.add_months("period", F.col("_step")).alias("period"),
+                           F.when(F.col("_step") == 0, F.col("price")).otherwise(line).alias("price"),
+                           (F.col("_step") > 0).alias("filled"))
+    return filled.withColumn("ratio_12m", F.try_divide("price", F.lag("price", 12).over(by_month)))
+
+
 def linked_files(pages: DataFrame, label: str = "CSV") -> DataFrame:
     """``(path, first_linked)`` of every file that a fetched page links under ``label``;
     successive fetches mostly link the same one."""

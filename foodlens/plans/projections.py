@@ -13,6 +13,7 @@ from foodlens.operators.clean import drop_missing
 from foodlens.operators.enrich import add_lookup, convert_country_codes
 from foodlens.operators.ranking import pick_greatest
 from foodlens.operators.reshape import record_to_indicator_rows
+from foodlens.plans.phases import latest_rank
 from foodlens.sources.payloads import is_json_array, payload_records
 
 INDICATORS = ["projected_period_dates", "population",
@@ -73,20 +74,26 @@ def population_rows(payloads: DataFrame, start_year: int = 2022, end_year: int =
                        "country", "indicator", "value")
 
 
-def newest_projections(payloads: DataFrame, countries: DataFrame) -> DataFrame:
-    """Per country code, the projection that reaches furthest, then starts and was
-    fetched last: its period and people in phase 3+.
-
-    Records without a country or a readable period have no part.  The selection is
-    a ``max``, so copies of a payload need no separate pass over the long bodies.
-    """
+def dated_projections(payloads: DataFrame, countries: DataFrame) -> DataFrame:
+    """Every projection with its country code, period and people in phase 3+; records
+    without a country or a readable period have no part."""
     month = lambda group: month_start(F.regexp_extract("projected_period_dates", PERIOD, group))
     records = drop_missing(
         parse_records(payloads).withColumns({"projected_from": month(1), "projected_to": month(2)}),
         ["country", "projected_from", "projected_to"])
-    coded = (convert_country_codes(records, countries, "country")
+    return (convert_country_codes(records, countries, "country")
              .withColumnsRenamed({"iso3": "iso_code", "name_short": "country_name"})
              .withColumn("projected_3plus", phase_3plus(F.col("phase3"), F.col("phase4"), F.col("phase5"))))
+
+
+def newest_projections(payloads: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per country code, the projection that reaches furthest, then starts and was
+    fetched last: its period and people in phase 3+.
+
+    The selection is a ``max``, so copies of a payload need no separate pass over the
+    long bodies.
+    """
+    coded = dated_projections(payloads, countries)
     rank = ["projected_to", "projected_from", "fetched_at", "payload_id", "record_pos"]
     return pick_greatest(coded, ["iso_code"], [F.col(name) for name in rank],
                          ["country_name", "projected_from", "projected_to", "projected_3plus"])
@@ -99,3 +106,23 @@ def projected_change(newest: DataFrame, latest: DataFrame) -> DataFrame:
     both = add_lookup(newest, current, "iso_code", ["current_3plus", "current_to"])
     return both.select(*newest.columns, "current_3plus", "current_to",
                        (F.col("projected_3plus") - F.col("current_3plus")).alias("change"))
+
+
+def projection_outcomes(projections: DataFrame, analyses: DataFrame) -> DataFrame:
+    """Every projection beside the latest analysis that starts within its period, and by
+    how many people in phase 3+ it was off.
+
+    ``analyses`` are flattened records.  They are reduced to one per country and first
+    month, and projections to their distinct periods, before the two meet.
+    """
+    keys = ["iso_code", "projected_from", "projected_to"]
+    once = projections.select("payload_id", "record_pos", *keys, "projected_3plus").dropDuplicates(["payload_id", "record_pos"])
+    started = pick_greatest(analyses.where("iso_code is not null and from_date is not null"), ["iso_code", "from_date"], latest_rank(),
+                            ["phase_3plus", "year", "to_date", "fetched_at", "fetch_id", "pos"])
+    within = (once.select(*keys).distinct().join(started, "iso_code")
+              .where(F.col("from_date").between(F.col("projected_from"), F.col("projected_to")))
+              .withColumnsRenamed({"from_date": "analysed_from", "phase_3plus": "analysed_3plus"}))
+    outcome = pick_greatest(within, keys, latest_rank(), ["analysed_from", "analysed_3plus"])
+    return once.join(outcome, keys, "left").select(
+        "payload_id", "record_pos", *keys, "projected_3plus", "analysed_from", "analysed_3plus",
+        (F.col("analysed_3plus") - F.col("projected_3plus")).alias("error"))

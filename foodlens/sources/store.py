@@ -72,7 +72,9 @@ def read_latest(spark: SparkSession, root: str,
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame of ``schema``, built on the JVM side."""
     from pyspark.sql import functions as F
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name)
-                                   for f in schema.fields])
+                                   for f in as_schema(schema).fields])
+
+
+def as_schema(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -41,6 +41,8 @@ def best_of(rows: DataFrame) -> DataFrame:
 class LatestAnalysisTable:
     """A keyed table of the latest analysis per country, kept as versions."""
 
+    schema = STORED_SCHEMA
+    best = staticmethod(best_of)
     # Versions this object wrote that a replayed batch may still read.
     KEEP_OWN_VERSIONS = 2
 
@@ -54,8 +56,8 @@ class LatestAnalysisTable:
         if before_version is not None:
             found = [v for v in found if v < before_version]
         if not found:
-            return store.empty_table(self.spark, STORED_SCHEMA)
-        return self.spark.read.schema(STORED_SCHEMA).parquet(
+            return store.empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(
             store.version_path(self.root, found[-1]))
 
     def read(self) -> DataFrame:
@@ -84,7 +86,8 @@ class LatestAnalysisTable:
         replayed, also by a stream with a new checkpoint over an older table.
         """
         version = self._next_version()
-        merged = best_of(self.stored().unionByName(candidates.select(*STORED_COLUMNS)))
+        stored = self.stored()
+        merged = self.best(stored.unionByName(candidates.select(*stored.columns)))
         store.write_version(merged, self.root, version)
         self._retire_own_versions(version)
         return version

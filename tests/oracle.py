@@ -53,6 +53,12 @@ REFERENCE = {
     "projected_crisis_change": "newest_projection_beside_latest",
     "analysis_revision_history": "analysis_versions",
     "commodity_price_history": "price_per_month_over_workbooks",
+    "crisis_people_by_month": "crisis_people_each_month",
+    "crisis_totals_by_group": "crisis_totals_each_group",
+    "analysis_indicators_as_of": "analyses_beside_known_indicators",
+    "commodity_price_changes": "prices_without_gaps",
+    "stunting_correlates": "stunting_correlation_per_series",
+    "projection_accuracy": "projections_beside_outcomes",
 }
 
 TABLES = ["analysis_records", "projection_payloads", "wdi_extract", "weo_extract",
