@@ -7,8 +7,11 @@ MONTH_TEXT = "MMM yyyy"
 
 
 def month_start(col: Column, fmt: str = MONTH_TEXT) -> Column:
-    """Parse a month written in ``fmt`` to its first day; unparsable -> null."""
-    return F.try_to_date(col, fmt)
+    """Parse a month written in ``fmt`` to its first day; unparsable -> null.
+
+    Month names count as written in ``Mar 2023`` only, not as ``MAR`` or ``mar``."""
+    parsed = F.try_to_date(col, fmt)
+    return F.when(col.rlike("^[A-Z][a-z]{2} [0-9]{4}$"), parsed) if fmt == MONTH_TEXT else parsed
 
 
 def parse_period(col: Column) -> Column:
@@ -18,7 +21,7 @@ def parse_period(col: Column) -> Column:
         F.when(col.rlike(r"^[0-9]{4}M[0-9]{2}$"), F.try_to_date(col, "yyyy'M'MM")),
         F.when(col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(col, "yyyy-MM-dd")),
         F.when(col.rlike(r"^[0-9]{4}-[0-9]{2}$"), F.try_to_date(col, "yyyy-MM")),
-        F.when(col.rlike(r"^[A-Za-z]{3} [0-9]{4}$"), F.try_to_date(col, MONTH_TEXT)),
+        month_start(col),
     )
 
 

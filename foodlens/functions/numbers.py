@@ -48,7 +48,6 @@ def lenient_number(col: Column, strip_sign: bool = True) -> Column:
 
 
 def whole_number(col: Column) -> Column:
-    """Text of an optionally signed whole number as bigint, also when written
-    with a zero fraction (``5.0``); other text and numbers out of range give null."""
-    digits = F.regexp_replace(col, r"\.0*$", "")
-    return F.when(col.rlike(r"^-?[0-9]+(\.0*)?$"), digits.try_cast("bigint"))
+    """Text of an optionally signed whole number as bigint; other text and numbers out
+    of range give null."""
+    return F.when(col.rlike(r"^-?[0-9]+$"), col.try_cast("bigint"))

@@ -90,16 +90,6 @@ def recode_values(df: DataFrame, mapping: Mapping[str, str],
     return out
 
 
-def nullify_tokens(df: DataFrame, tokens: Sequence[str],
-                   columns: Sequence[str]) -> DataFrame:
-    """Turn whole cells equal to a missing-value token (``..``, ``NA``) into null."""
-    out = df
-    for name in columns:
-        col = quoted(name)
-        out = out.withColumn(name, F.when(~col.isin(list(tokens)) | col.isNull(), col))
-    return out
-
-
 def validity_cutoff(as_of: Column, source: Column,
                     ch_months: int = 5, other_months: int = 3) -> Column:
     """First day of ``as_of``'s month moved back 5 months for CH analyses and

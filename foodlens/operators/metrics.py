@@ -21,13 +21,6 @@ def pooled_share(df: DataFrame, keys: Sequence[str], part: str = "food_exp",
     return out.withColumn(share, F.try_divide(F.col(part), F.col(whole)) * 100)
 
 
-def multi_year_mean(df: DataFrame, keys: Sequence[str], years: Sequence[int],
-                    year_col: str = "year", value_col: str = "value") -> DataFrame:
-    """Mean of non-null values over the listed years, per key."""
-    return (df.where(F.col(year_col).isin(list(years)))
-            .groupBy(*keys).agg(F.avg(value_col).alias(value_col)))
-
-
 def phase_totals(df: DataFrame, phases: Sequence[str],
                  group_by: Sequence[str] = (), name: str = "phase") -> DataFrame:
     """People and areas affected per phase column: ``people`` sums the

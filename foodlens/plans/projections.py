@@ -7,14 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, functions as F
 
 from foodlens.functions.dates import month_start
-from foodlens.functions.numbers import whole_number
 from foodlens.functions.phases import phase_3plus
 from foodlens.operators.clean import drop_missing
 from foodlens.operators.enrich import add_lookup, convert_country_codes
 from foodlens.operators.ranking import pick_greatest
 from foodlens.operators.reshape import record_to_indicator_rows
 from foodlens.plans.phases import latest_rank
-from foodlens.sources.payloads import is_json_array, payload_records
+from foodlens.sources.payloads import is_json_array, payload_records, plain_value, whole_value
 
 INDICATORS = ["projected_period_dates", "population",
               "phase1_population_projected", "phase2_population_projected",
@@ -36,16 +35,15 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 def parse_records(payloads: DataFrame) -> DataFrame:
     """One typed row per object record of each JSON-array body.
 
-    Counts are whole numbers; a number sent as a string of digits counts, a
-    missing field, null or other text gives null.
+    Counts are whole numbers, however the number is written; one sent as a string of
+    digits counts, a missing field, null or other text gives null.
     """
+    counted = ["population", *(f"phase{i}_population_projected" for i in range(1, 6))]
     records = payload_records(
         payloads, keep=("payload_id", "request_year", "request_country", "fetched_at"),
-        schema=f"struct<{', '.join(f'{name}: string' for name in ['country', *INDICATORS])}>")
+        schema=f"struct<country: string, projected_period_dates: string, {', '.join(f'{name}: variant' for name in counted)}>")
     field = lambda name: F.col("record").getField(name)
-    counts = [whole_number(field("population")).alias("population")] + [
-        whole_number(field(f"phase{i}_population_projected")).alias(f"phase{i}")
-        for i in range(1, 6)]
+    counts = [whole_value(field(name)).alias(name.removesuffix("_population_projected")) for name in counted]
     return records.select(
         "payload_id", F.col("record_pos").cast("int").alias("record_pos"),
         "request_year", "request_country", "fetched_at",
@@ -67,7 +65,8 @@ def population_rows(payloads: DataFrame, start_year: int = 2022, end_year: int =
     chosen = payloads.where(F.col("request_year").between(start_year, end_year))
     if countries is not None:
         chosen = chosen.where(F.col("request_country").isin(list(countries)))
-    records = payload_records(distinct_payloads(chosen), keep=("payload_id",))
+    records = payload_records(distinct_payloads(chosen), keep=("payload_id",)).withColumn(
+        "record", F.transform_values("record", lambda _, value: plain_value(value)))
     rows = record_to_indicator_rows(records, "record", INDICATORS,
                                     keep=["payload_id", "record_pos"])
     return rows.select("payload_id", F.col("record_pos").cast("int").alias("record_pos"),

@@ -1,39 +1,18 @@
 """Spreadsheet workbooks as a grid of sheet rows.
 
 A grid row is ``(path, sheet, row_no, cells)`` with a 1-based sheet row and
-the cell texts by column position (missing cells are null).  Workbook files
-(``.xlsx``, an OOXML zip) are decoded on the executors, one file per task, by
-:func:`decode_workbooks`; sheets already landed as grids are read as they
-are.  Header rows are looked up per sheet and joined back, so columns can be
-chosen by header text.
+the cell texts by column position (missing cells are null).  Header rows are looked
+up per sheet and joined back, so columns can be chosen by header text.
 """
 
 from __future__ import annotations
 
-import sys
-import io
-import re
-import zipfile
-from collections.abc import Iterator, Sequence
-from xml.etree import ElementTree
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, functions as F
 
 from foodlens.sources.csv_lines import under_header
 
-# The Python code of this module runs inside executor tasks; ship it with the
-# task so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-GRID_SCHEMA = "path string, sheet string, row_no int, cells array<string>"
-
-_MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-_REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-_PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
-_CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
-
 
 def sheet_rows(grid: DataFrame, path: str, sheets: Sequence[str]) -> DataFrame:
     """Rows of the named sheets of one workbook."""
@@ -58,105 +37,3 @@ def sheet_table(grid: DataFrame, path: str, sheets: Sequence[str],
 def header_field(name: str) -> Column:
     """The cell under header text ``name`` (exact); an absent header fails the job."""
     return under_header(name, F.col("header"), F.col("cells"))
-
-
-# ------------------------------------------------------------ xlsx files --
-
-def _column_index(letters: str) -> int:
-    index = 0
-    for ch in letters:
-        index = index * 26 + (ord(ch) - ord("A") + 1)
-    return index - 1
-
-
-def _text_of(element) -> str:
-    """Concatenated ``<t>`` texts of a shared or inline string item."""
-    return "".join(t.text or "" for t in element.iter(f"{{{_MAIN_NS}}}t"))
-
-
-def _sheet_targets(archive: zipfile.ZipFile) -> dict[str, str]:
-    """Sheet name -> worksheet part name."""
-    workbook = ElementTree.fromstring(archive.read("xl/workbook.xml"))
-    rels = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
-    targets = {}
-    for rel in rels.iter(f"{{{_PKG_REL_NS}}}Relationship"):
-        target = rel.get("Target")
-        if target.startswith("/"):
-            target = target[1:]
-        elif not target.startswith("xl/"):
-            target = "xl/" + target
-        targets[rel.get("Id")] = target
-    sheets = {}
-    for sheet in workbook.iter(f"{{{_MAIN_NS}}}sheet"):
-        rel_id = sheet.get(f"{{{_REL_NS}}}id")
-        sheets[sheet.get("name")] = targets.get(rel_id)
-    return sheets
-
-
-def read_workbook(path: str, content: bytes,
-                  sheets: Sequence[str] | None = None) -> Iterator[tuple]:
-    """Grid rows ``(path, sheet, row_no, cells)`` of one ``.xlsx`` file.
-
-    Cached cell values only: shared strings, inline strings, formula strings
-    and numbers as their text.  A row's ``spans`` attribute, when present,
-    pads the row to its declared width.
-    """
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in archive.namelist():
-            root = ElementTree.fromstring(archive.read("xl/sharedStrings.xml"))
-            shared = [_text_of(si) for si in root.iter(f"{{{_MAIN_NS}}}si")]
-        for name, part in _sheet_targets(archive).items():
-            if sheets is not None and name not in sheets:
-                continue
-            root = ElementTree.fromstring(archive.read(part))
-            for row in root.iter(f"{{{_MAIN_NS}}}row"):
-                row_no = int(row.get("r"))
-                values: dict[int, str | None] = {}
-                for cell in row.iter(f"{{{_MAIN_NS}}}c"):
-                    ref = _CELL_REF.match(cell.get("r", ""))
-                    col = _column_index(ref.group(1)) if ref else len(values)
-                    kind = cell.get("t", "n")
-                    value_el = cell.find(f"{{{_MAIN_NS}}}v")
-                    if kind == "inlineStr":
-                        inline = cell.find(f"{{{_MAIN_NS}}}is")
-                        text = _text_of(inline) if inline is not None else None
-                    elif value_el is None:
-                        text = None
-                    elif kind == "s":
-                        text = shared[int(value_el.text)]
-                    else:
-                        text = value_el.text or ""
-                    values[col] = text
-                width = max(values) + 1 if values else 0
-                spans = row.get("spans")
-                if spans and ":" in spans:
-                    width = max(width, int(spans.split(":")[1]))
-                yield (path, name, row_no, [values.get(i) for i in range(width)])
-
-
-def decode_workbooks(files: DataFrame, sheets: Sequence[str] | None = None) -> DataFrame:
-    """Decode ``(path, content)`` rows of ``.xlsx`` files into a grid.
-
-    Each file is decoded inside one task, with Arrow batches in and out; the
-    files themselves spread over tasks like any other rows.
-    """
-    wanted = None if sheets is None else list(sheets)
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # One output frame per file, so a batch of large workbooks is never
-        # held decoded all at once.
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                rows = read_workbook(path, bytes(content), wanted)
-                yield pd.DataFrame(rows, columns=["path", "sheet", "row_no", "cells"])
-
-    return files.select("path", "content").mapInPandas(decode, GRID_SCHEMA)
-
-
-def read_workbook_files(spark: SparkSession, location: str,
-                        sheets: Sequence[str] | None = None) -> DataFrame:
-    """Grid of every ``.xlsx`` file under ``location``."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .option("recursiveFileLookup", "true").load(location))
-    return decode_workbooks(files, sheets)

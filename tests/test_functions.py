@@ -54,8 +54,8 @@ def test_whole_number(spark):
 
 
 def test_month_parsing_and_display(spark):
-    got = values(spark, ["Mar 2022", "2021", None, "Dec 2023"], month_start)
-    assert got == [dt.date(2022, 3, 1), None, None, dt.date(2023, 12, 1)]
+    got = values(spark, ["Mar 2022", "2021", None, "Dec 2023", "MAR 2022", "mar 2022"], month_start)
+    assert got == [dt.date(2022, 3, 1), None, None, dt.date(2023, 12, 1), None, None]
     shown = values(spark, [dt.date(2023, 3, 1), None], month_text, "x date")
     assert shown == ["Mar 2023", None]
 

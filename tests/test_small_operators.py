@@ -5,8 +5,8 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from foodlens.operators.clean import drop_missing, filter_slice, nullify_tokens, series_since
-from foodlens.operators.metrics import gdp_in_units, multi_year_mean
+from foodlens.operators.clean import drop_missing, filter_slice, series_since
+from foodlens.operators.metrics import gdp_in_units
 from foodlens.operators.ranking import latest_per_group
 
 
@@ -26,12 +26,6 @@ def test_filter_slice_combines_predicates(spark):
     assert sorted((r.year, r.value) for r in out.collect()) == [(2001, 5.0), (2002, 1.5)]
 
 
-def test_nullify_tokens_whole_cells_only(spark):
-    df = spark.createDataFrame([("NA", ".."), ("NAM", "1.5"), (None, "..x")], "a string, b string")
-    out = nullify_tokens(df, ["NA", ".."], ["a", "b"]).collect()
-    assert [(r.a, r.b) for r in out] == [(None, None), ("NAM", "1.5"), (None, "..x")]
-
-
 def test_series_since_is_inclusive_and_copies_the_date(spark):
     df = spark.createDataFrame([(date(2009, 12, 1),), (date(2010, 1, 1),), (None,)], "d date")
     out = series_since(df, "d", "2010-01-01").collect()
@@ -39,15 +33,6 @@ def test_series_since_is_inclusive_and_copies_the_date(spark):
     assert series_since(df, "d", "2010-01-01", popup=False).columns == ["d"]
 
 
-def test_multi_year_mean_ignores_absent_years_and_nulls(spark):
-    df = spark.createDataFrame(
-        [("A", 2017, 1.0), ("A", 2018, 3.0), ("A", 2019, None), ("A", 2016, 100.0),
-         ("B", 2019, 4.0), ("B", 2019, 6.0), ("C", 2020, 1.0)],
-        "area string, year int, value double")
-    out = {r.area: r.value for r in multi_year_mean(df, ["area"], [2017, 2018, 2019]).collect()}
-    assert out == {"A": 2.0, "B": 5.0}
-
-
 def test_gdp_units(spark):
     df = spark.createDataFrame([("NGDPD", 1.5), ("NGDPDPC", 800.0), ("NGDPD", None)],
                                "indicator string, value double")

@@ -1,8 +1,6 @@
 """Readers and the chart sink on small inputs written by the tests."""
 
-import io
 import os
-import zipfile
 
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from foodlens.plans.snapshot import snapshot_rankings, snapshot_rows, snapshot_t
 from foodlens.sources.csv_lines import csv_table
 from foodlens.sources.pages import download_link
 from foodlens.sources.sinks import read_file_lines, write_chart_csv
-from foodlens.sources.workbook import decode_workbooks, header_field, sheet_table
+from foodlens.sources.workbook import header_field, sheet_table
 
 LINES_SCHEMA = "path string, line_no int, line string"
 
@@ -111,43 +109,10 @@ def test_download_link_finds_first_exact_label(spark):
                    4: "https://e.org//data/x.csv", 5: None}
 
 
-def minimal_xlsx() -> bytes:
-    """A two-sheet workbook with shared strings, an inline string and a number."""
-    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as z:
-        z.writestr("xl/workbook.xml",
-                   f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets>'
-                   '<sheet name="2018" sheetId="1" r:id="rId1"/>'
-                   '<sheet name="Other" sheetId="2" r:id="rId2"/></sheets></workbook>')
-        z.writestr("xl/_rels/workbook.xml.rels",
-                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/'
-                   'relationships"><Relationship Id="rId1" Target="worksheets/sheet1.xml"/>'
-                   '<Relationship Id="rId2" Target="/xl/worksheets/sheet2.xml"/></Relationships>')
-        z.writestr("xl/sharedStrings.xml",
-                   f'<sst xmlns="{main}"><si><t>Expenditure on food2</t></si>'
-                   f'<si><r><t>Ango</t></r><r><t>la</t></r></si></sst>')
-        z.writestr("xl/worksheets/sheet1.xml",
-                   f'<worksheet xmlns="{main}"><sheetData>'
-                   '<row r="3"><c r="B3" t="s"><v>0</v></c></row>'
-                   '<row r="4" spans="1:3"><c r="A4" t="s"><v>1</v></c><c r="B4"><v>12.5</v></c></row>'
-                   '<row r="5"><c r="C5" t="inlineStr"><is><t>note</t></is></c></row>'
-                   '</sheetData></worksheet>')
-        z.writestr("xl/worksheets/sheet2.xml",
-                   f'<worksheet xmlns="{main}"><sheetData><row r="1"><c r="A1" t="str">'
-                   '<f>1+1</f><v>2</v></c></row></sheetData></worksheet>')
-    return buf.getvalue()
-
-
-def test_workbook_decoding(spark):
-    files = spark.createDataFrame([("book.xlsx", minimal_xlsx())], "path string, content binary")
-    grid = decode_workbooks(files)
-    got = sorted((r["sheet"], r["row_no"], list(r["cells"])) for r in grid.collect())
-    assert got == [("2018", 3, [None, "Expenditure on food2"]),
-                   ("2018", 4, ["Angola", "12.5", None]),
-                   ("2018", 5, [None, None, "note"]),
-                   ("Other", 1, ["2"])]
+def test_sheet_columns_by_header_text(spark):
+    rows = [("2018", 1, ["Food spending"]), ("2018", 3, [None, "Expenditure on food2"]), ("2018", 4, ["Angola", "12.5", None]),
+            ("2018", 5, [None]), ("Other", 4, ["2", "3"])]
+    grid = spark.createDataFrame([("book.xlsx", *r) for r in rows], "path string, sheet string, row_no int, cells array<string>")
     table = sheet_table(grid, "book.xlsx", ["2018"], header_row=3)
     picked = sorted((r["row_no"], r["food"]) for r in
                     table.select("row_no", header_field("Expenditure on food2").alias("food"))
@@ -168,3 +133,15 @@ def test_chart_csv_format_and_replacement(spark, out_dir):
     assert [r["line_no"] for r in lines] == [1, 2, 3, 4]
     assert lines[1]["line"] == ',3," ""quoted"" ",0.0'
     assert [p for p in os.listdir(os.path.dirname(target)) if "staging" in p] == []
+
+
+def test_numbers_in_payloads(spark):
+    """The payload is made up for the test."""
+    body = ('[{"country": "KE", "population": 1e7, "phase1_population_projected": "5.0", "phase2_population_projected": 5.0,'
+            ' "phase3_population_projected": "12", "phase4_population_projected": 1.5, "phase5_population_projected": true}]')
+    payloads = spark.createDataFrame([(1, 2022, "KE", None, body)], "payload_id long, request_year int, request_country string, fetched_at timestamp, body string")
+    row = parse_records(payloads).first()
+    assert tuple(row)[-6:] == (10_000_000, None, 5, 12, None, None)
+    texts = {r.indicator: r.value for r in population_rows(payloads).collect()}
+    assert texts["population"] == "10000000" and texts["phase1_population_projected"] == "5.0"
+    assert texts["phase4_population_projected"] == "1.5" and texts["projected_period_dates"] is None

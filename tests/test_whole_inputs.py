@@ -24,7 +24,7 @@ def test_csv_lines_keep_every_field(spark):
 def test_numbers_of_any_length(spark):
     texts = ["1000000000000000000", "-7", "5.0", "9" * 19, "9" * 40, "5.5", "x", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    assert [r[0] for r in df.select(whole_number(F.col("t"))).collect()] == [10 ** 18, -7, 5, None, None, None, None, None]
+    assert [r[0] for r in df.select(whole_number(F.col("t"))).collect()] == [10 ** 18, -7, None, None, None, None, None, None]
     assert spark.range(1).select(decimal_text(F.lit("1.234560E+02"))).first()[0] == 123.456
 
 
