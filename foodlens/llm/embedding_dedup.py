@@ -84,8 +84,9 @@ def _pairs(threshold: float):
                 if not len(b):
                     continue
                 x, y = (np.array([vectors[i] for i in rows], np.float64) for rows in (a, b))
-                x /= np.linalg.norm(x, axis=1)[:, None]
-                y /= np.linalg.norm(y, axis=1)[:, None]
+                for unit in (x, y):  # scaled first, as squares of large numbers overflow
+                    unit /= np.abs(unit).max(axis=1)[:, None]
+                    unit /= np.linalg.norm(unit, axis=1)[:, None]
                 i, j = np.nonzero(x @ y.T >= threshold)
                 i, j = a[i], b[j]
                 if left is right:

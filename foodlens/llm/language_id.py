@@ -67,6 +67,7 @@ class LanguageModel:
     languages: list[str]
     trigrams: np.ndarray  # features x languages
     scripts: np.ndarray  # scripts x languages, bool
+    main: str = UNKNOWN  # the language with the most text to learn from
 
     def word_scores(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Score of each word in each language, and the words' letters."""
@@ -87,7 +88,7 @@ class LanguageModel:
         first = (np.cumsum(counts) - counts)[order]
         counts = counts[order]
         scores = np.concatenate([s for s, _ in found]) if found else np.zeros((0, len(self.languages)))
-        stays, best = np.ones(scores.shape, bool), np.zeros(len(scores), np.int8)
+        stays, best = np.ones(scores.shape, bool), np.zeros(len(scores), np.int16)
         longest = int(counts[0]) if len(counts) else 0
         active = np.searchsorted(-counts, -np.arange(longest), "left")  # texts with more than t words
         total = np.zeros((len(texts), len(self.languages)), np.float32)
@@ -102,7 +103,7 @@ class LanguageModel:
                 now = np.maximum(now, change)
             now = now + scores[at]
             total[:n] = now - now.max(axis=1, keepdims=True)
-        labels = np.zeros(len(scores), np.int8)
+        labels = np.zeros(len(scores), np.int16)
         state = total.argmax(axis=1)
         for t in range(longest - 1, -1, -1):
             n = active[t]
@@ -140,9 +141,10 @@ def learn(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
           most_docs: int = SAMPLE_DOCS) -> LanguageModel:
     """A model from the labelled rows of ``docs``; rows without a label don't count."""
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    chosen = (labelled.select(F.col(key).alias("_chosen")).distinct()
-              .orderBy(F.xxhash64("_chosen"), "_chosen").limit(most_docs))
-    sample = labelled.join(chosen, F.col(key) == F.col("_chosen"), "left_semi").select(
+    # The last hash that is still chosen; filtering by it moves no text.
+    order = F.xxhash64(F.col(key))
+    last = labelled.select(order.alias("order")).distinct().orderBy("order").limit(most_docs).agg(F.max("order")).first()[0]
+    sample = labelled.where(order <= F.lit(last)).select(
         F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
 
     def counted(batches):
@@ -168,7 +170,8 @@ def learn(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
         table[own["feature"].to_numpy(int), np.searchsorted(languages, own["lang"].to_numpy(str))] += own["n"].to_numpy(int)
     # Without labelled texts the only language is the unknown one, in any script.
     used = (scripts > 0.01 * scripts.sum(axis=0)) | (scripts.sum(axis=0) == 0)
-    return LanguageModel(list(languages), np.log(grams / grams.sum(axis=0)).astype(np.float32), used)
+    main = str(languages[int(grams.sum(axis=0).argmax())])
+    return LanguageModel(list(languages), np.log(grams / grams.sum(axis=0)).astype(np.float32), used, main)
 
 
 def language(docs: DataFrame, model: LanguageModel, text: Column) -> Column:

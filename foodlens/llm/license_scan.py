@@ -12,7 +12,8 @@ COPYING, NOTICE and the like).  Directories look up their ancestors once, howeve
 many files they hold.
 
 Files without a path state their own licence only.  Null and empty texts state none.
-Of several licences in a text the best match counts, then the first by name; of several
+A passage that cites another version than the notice it resembles states that version;
+one that denies a licence ("not released under ...") states none.  Of several licences in a text the best match counts, then the first by name; of several
 licence files in a directory likewise, then the first path.
 """
 
@@ -88,9 +89,19 @@ NOTICES = (
       for text in (f"This work is licensed under a Creative Commons {words} 4.0 International License.",
                    f"Creative Commons {words} 4.0 International Public License", f"Licensed under CC {code} 4.0.")),
     ("CC0-1.0", "Creative Commons CC0 1.0 Universal"),
+    ("Apache-1.1", "Apache License, Version 1.1"),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("EUPL-1.2", "Licensed under the EUPL, Version 1.2."),
+    ("EUPL-1.2", "European Union Public Licence v. 1.2"),
 )
 #: Words of any text; they weigh nothing.
 EVERYDAY = frozenset("a an and any are as at be for from has have in is it its not of on or so that the their they this to was were which with you".split())
+#: A version as licences are cited with it, and as it ends their names.
+_VERSION = re.compile(r"(?i)(?:\bversion|\bv|licen[cs]e|attribution[\w-]*|\bcc[ -][\w-]+|\bcc0|\beupl)[\s,.-]{0,3}(?:v\.?\s?)?(\d(?:\.\d)?)(?![\d\w]|\.\d)")
+_NAMED_VERSION = re.compile(r"\d+(?:\.\d+)*$")
+_DENIED = re.compile(r"(?i)\b(?:not|never|no longer)\s+(?:\w+\s+)?(?:licen[cs]ed|released|distributed|covered|available|published)\b")
 _TERM = re.compile(r"[a-z0-9]+(?:[-.][a-z0-9]+)*")
 _PARAGRAPH = re.compile(r"\n[^\w\n]*\n")  # lines of comment marks part paragraphs too
 _SENTENCE = re.compile(r"(?<!\W)[^\w.!?]*+[.!?](?!\w)\W*+(?=[A-Z])")
@@ -131,6 +142,18 @@ class Notices:
         scores = np.array([counts[t] * self.idf[t] for t in known]) @ weights / norm * (np.count_nonzero(weights, axis=0) > 1)
         return min(zip((-scores.round(9)).tolist(), self.names))
 
+    @staticmethod
+    def refined(name: str, passage: str, text: str) -> str:
+        """The licence that a passage means by wording it shares with ``name``: the version
+        it cites, and BSD without the clause on endorsement."""
+        cited = [v if "." in v else f"{v}.0" for v in _VERSION.findall(passage)]
+        own = _NAMED_VERSION.search(name)
+        if own and cited and own[0] not in cited:
+            return name[:own.start()] + cited[0]
+        if name == "BSD-3-Clause" and "redistributions in binary form" in text and "neither the name" not in text:
+            return "BSD-2-Clause"
+        return name
+
     def named(self, text: str) -> list[str]:
         """The licences in SPDX lines; exceptions and later versions don't count."""
         ids = [x for found in _SPDX.findall(text) for x in re.findall(r"[\w.+-]+", re.sub(r"(?i)\swith\s+\S+", "", found))]
@@ -146,8 +169,9 @@ class Notices:
                 if len(paragraphs) == 1 or self.may_match(_TERM.findall(paragraph.lower())):
                     for passage in dict.fromkeys([paragraph, *paragraph.split("\n"), *_SENTENCE.split(paragraph)]):
                         terms = _TERM.findall(passage.lower())
-                        if self.may_match(terms):
-                            found.append(self.match(terms))
+                        if self.may_match(terms) and not _DENIED.search(passage):
+                            score, name = self.match(terms)
+                            found.append((score, self.refined(name, passage, lower) if -score >= self.threshold else name))
         score, name = min(found, default=(0.0, ""))
         return (name, min(1.0, -score)) if -score >= self.threshold else None
 

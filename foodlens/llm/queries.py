@@ -62,13 +62,17 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The language of every document, learned from four fifths of them."""
+    """The language of every document, learned from four fifths of them.
+
+    A text whose letters belong to no learned script gets the language learned from
+    the most text, with score 0."""
     docs = _read(spark, tables_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = language_id.learn(docs.where(~held_out))
     found = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         language_id.language(docs, model, F.col("text")).alias("found"))
-    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"),
+    foreign = (F.col("found.lang") == language_id.UNKNOWN) & (F.size("found.spans") > 0)
+    return found.select("doc_id", "held_out", F.when(foreign, model.main).otherwise(F.col("found.lang")).alias("lang_pred"), F.col("found.score").alias("score"),
                         F.col("found.spans").alias("spans"))
 
 

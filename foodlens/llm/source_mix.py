@@ -127,8 +127,18 @@ def mix_sources(docs: DataFrame, weights: DataFrame, key: str = "doc_id", source
     return placed.join(slots, ["name", "first_cycle", "nth"]).select("doc_id", "source", slot.alias("slot"), "place")
 
 
+def _placed(docs: DataFrame, mix: DataFrame, key: str) -> DataFrame:
+    places = mix.groupBy(F.col("doc_id").alias("_mixed_key")).agg(F.min(F.struct("slot", "place")).alias("_mixed_place"))
+    return docs.join(places, F.col(key).eqNullSafe(F.col("_mixed_key")))
+
+
 def mixed_order(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` sorted into the mix; rows with equal keys stay together."""
-    places = mix.groupBy(F.col("doc_id").alias("_mixed_key")).agg(F.min(F.struct("slot", "place")).alias("_mixed_place"))
-    return (docs.join(places, F.col(key).eqNullSafe(F.col("_mixed_key")))
-            .orderBy("_mixed_place").select(*[docs[f"`{c}`"] for c in docs.columns]))
+    return _placed(docs, mix, key).orderBy("_mixed_place").select(*[docs[f"`{c}`"] for c in docs.columns])
+
+
+def with_places(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` with their ``slot`` and ``place`` in the mix.
+
+    Files don't keep an order of rows; sorting by these columns restores it."""
+    return _placed(docs, mix, key).select(*[docs[f"`{c}`"] for c in docs.columns], "_mixed_place.*")

@@ -46,7 +46,8 @@ def normal_address(url: Column) -> Column:
 
 
 def _absolute(link: Column, page: Column) -> Column:
-    """A link as an address; relative ones are read against the page."""
+    """A link as written in HTML as an address; relative ones are read against the page."""
+    link = F.regexp_replace(link, "(?i)&(?:amp|#0*38|#x0*26);", "&")
     root = F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*)", 1)
     folder = F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*(?:/[^?#]*/|/)?)", 1)
     return (F.when(link == "", F.lit(None)).when(link.contains("://"), link)

@@ -18,6 +18,12 @@ GPL = """# Copyright (C) 2020 the authors
 import os
 """
 
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met:
+ * Redistributions of source code must retain the above copyright notice.
+ * Redistributions in binary form must reproduce the above copyright notice.
+"""
+
 
 @pytest.mark.parametrize("text,want", [
     (GPL.format("", 3), "GPL-3.0"), (GPL.format("", 2), "GPL-2.0"), (GPL.format("Lesser ", 3), "LGPL-3.0"),
@@ -28,6 +34,12 @@ import os
     ("These photos were taken in spring near the lake and show birds of many kinds. Licensed under CC BY-NC 4.0. "
      "Please write to the address below if you would like to have larger prints of them.", "CC-BY-NC-4.0"),
     ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", "CC-BY-SA-3.0"),
+    ("This work is licensed under a Creative Commons Attribution 3.0 License.", "CC-BY-3.0"), ("Licensed under CC BY 2.5.", "CC-BY-2.5"),
+    ("Licensed under the Apache License, Version 1.1.", "Apache-1.1"), ("Apache License, Version 1.1", "Apache-1.1"), (BSD, "BSD-2-Clause"),
+    (BSD + " * Neither the name of the copyright holder nor the names of its contributors may be used to endorse products.", "BSD-3-Clause"),
+    ("This program is not released under the MIT License.", None), ("Boost Software License - Version 1.0 - August 17th, 2003", "BSL-1.0"),
+    ("Eclipse Public License - v 1.0", "EPL-1.0"), ("Licensed under the EUPL, Version 1.1.", "EUPL-1.1"),
     ("MIT", None), ("GNU General Public License", None), ("He studied at MIT. The licence was granted later.", None),
     ("Files name their licence as SPDX-License-Identifier: see below", None), ("Free software is popular. Version 3 is out.", None),
     ("Creative Commons", None), ("The public domain", None), ("Mit Software.", None), ("To the and or of the, to any and in the.", None), ("." * 200_000 + " " * 200_000, None)])
