@@ -54,10 +54,14 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents as piece ids, in the order of the mix."""
+    """The documents as piece ids, each with its slot and place in the mix.
+
+    Files don't keep the order of their rows, so the mix is worked out from its rows
+    once more; sorting by ``slot``, then ``place`` restores it."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     pieces = sentence_pieces.encode(spark, model, F.col("doc_id"), F.col("text"))
-    return docs.select("doc_id", "source", pieces.alias("piece_ids"))
+    encoded = docs.select("doc_id", "source", pieces.alias("piece_ids"))
+    return source_mix.with_places(encoded, source_mix.mix_sources(docs, source_mix.tempered_weights(docs)))
 
 
 STAGES = [
