@@ -33,7 +33,7 @@ from pyspark.sql.types import StructField, StructType
 CONTEXTS = (4096, 2048, 1024, 512)
 GROUP_BYTES = 1 << 23  # text of a group; a token takes a byte at least
 STEP_TOKENS = 1 << 16  # tokens of a training step
-REMEMBERED = 700_000  # words whose ids a worker keeps; it starts anew beyond
+REMEMBERED = 600_000  # words whose ids a worker keeps; it starts anew beyond
 LONG = 64  # characters from which a word is not worth keeping
 LATIN_END = 0x250  # letters before it are letters to every library
 SLICE_BYTES = 1 << 23  # text tokenized at a time
@@ -80,10 +80,13 @@ class WordIds(dict):
         for word, ids in new.items():
             if ids is None:
                 new[word] = self._any(word)
-        found = [new[w] if w in new else self[w] for w in words]
-        if len(self) + len(new) > REMEMBERED:
+        self.update(new)
+        found = list(map(self.__getitem__, words))
+        if len(self) > REMEMBERED:
             self.clear()
-        self.update((w, ids) for w, ids in new.items() if len(w) <= LONG)
+            self.update(new)
+        for word in [w for w in new if len(w) > LONG]:
+            del self[word]
         return found
 
 
