@@ -2,8 +2,8 @@
 
 A text's fingerprint is a polynomial in its bytes, modulo a prime.  Chunks are
 hashed on their own and combined by shifting the left hash by the length of the
-right one, ``h(ab) = h(a) * r ** len(b) + h(b)``, so the length of a document
-never limits it.  Texts with equal fingerprints and lengths are then compared
+right one, ``h(ab) = h(a) * r ** len(b) + h(b)``.  The chunks of huge documents are
+hashed side by side in many tasks, each distinct one once.  Texts with equal fingerprints and lengths are then compared
 byte for byte: every chunk position of a group must have the same smallest and
 largest chunk.  Both are found where the chunks are read, so of thousands of
 copies only one or two chunks a task are shuffled.  A group that differs
@@ -18,6 +18,7 @@ null id comes last.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -28,6 +29,7 @@ from foodlens.llm.staging import staged
 
 BLANKS = " \t\n\x0b\x0c\r"
 CHUNK = 1 << 16  # bytes hashed or compared at a time
+HUGE = 1 << 24  # bytes from which a text's chunks are shared out between tasks
 PRIMES = ((2147483647, 48271), (2147483629, 69621))  # modulus and base of either half
 HASHED = "struct<fingerprint: bigint, n_bytes: bigint, sha: binary>"
 _FOLD = 1 << 12
@@ -61,16 +63,22 @@ def combined(left: int, right: int, right_length: int, prime: int, base: int) ->
     return (left * pow(base, right_length, prime) + right) % prime
 
 
+def chunk_hashes(chunk: bytes) -> tuple[int, int, int]:
+    """Length of a chunk and its hash by either prime."""
+    return len(chunk), *(chunk_hash(chunk, prime, base) for prime, base in PRIMES)
+
+
+def joined(parts: Iterable[tuple[int, int, int]]) -> int:
+    """62-bit fingerprint of a text from the ``chunk_hashes`` of its chunks, in order."""
+    high = low = 0
+    for size, *hashes in parts:
+        high, low = (combined(h, own, size, *prime) for h, own, prime in zip((high, low), hashes, PRIMES))
+    return high << 31 | low
+
+
 def fingerprint(data: bytes) -> int:
     """62-bit fingerprint of any number of chunks."""
-    halves = []
-    for prime, base in PRIMES:
-        h = 0
-        for i in range(0, len(data), CHUNK):
-            part = data[i:i + CHUNK]
-            h = combined(h, chunk_hash(part, prime, base), len(part), prime, base)
-        halves.append(h)
-    return halves[0] << 31 | halves[1]
+    return joined(chunk_hashes(data[i:i + CHUNK]) for i in range(0, len(data), CHUNK))
 
 
 def _hashed(texts: pa.Array) -> pa.Array:
@@ -83,22 +91,47 @@ def _hashed(texts: pa.Array) -> pa.Array:
         ["fingerprint", "n_bytes", "sha"])
 
 
+def _bytes(text: Column) -> Column:
+    """The bytes of a text without white space."""
+    return F.encode(F.translate(F.coalesce(text, F.lit("")), BLANKS, ""), "utf-8")
+
+
 def _chunks(text: Column) -> Column:
     """The bytes of a text without white space, cut into (position, chunk)."""
-    data = F.encode(F.translate(F.coalesce(text, F.lit("")), BLANKS, ""), "utf-8")
+    data = _bytes(text)
     cuts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.floor((F.octet_length(data) - 1) / CHUNK)).cast("int"))
     return F.transform(cuts, lambda i: F.struct(
         i.alias("at"), F.substring(data, i * CHUNK + 1, F.lit(CHUNK)).alias("chunk")))
 
 
+def _huge_hashes(texts: DataFrame) -> DataFrame:
+    """Fingerprints of huge texts.  Their chunks are dealt over all tasks; equal texts
+    have equal SHA-256, so of copies each chunk is hashed once."""
+    data = _bytes(F.col("text"))
+    texts = texts.withColumn("sha", F.unhex(F.sha2(data, 256)))
+    chunks = texts.select("sha", F.explode(_chunks(F.col("text"))).alias("c")).groupBy("sha", "c.at").agg(
+        F.min("c.chunk").alias("chunk"))
+    part = F.arrow_udf(lambda column: pa.array([chunk_hashes(c) for c in column.to_pylist()], pa.list_(pa.int64())), "array<long>")
+    whole = F.arrow_udf(lambda column: pa.array([joined(p) for p in column.to_pylist()], pa.int64()), "long")
+    parts = chunks.select("sha", F.struct("at", part("chunk").alias("hashes")).alias("part")).groupBy("sha").agg(
+        F.array_sort(F.collect_list("part")).alias("parts"))
+    prints = parts.select("sha", whole("parts.hashes").alias("fingerprint"))
+    return texts.select("doc_id", "n_points", F.octet_length(data).cast("long").alias("n_bytes"), "sha").join(prints, "sha")
+
+
 def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: doc_id, keep_id, group_size, kept, text_sha256."""
     docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    hashes = staged(docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_points"),
-                                F.arrow_udf(_hashed, HASHED)("text").alias("h")).select("doc_id", "n_points", "h.*"))
+    docs = docs.withColumn("n_points", F.length(F.coalesce("text", F.lit(""))).cast("long"))
+    huge = F.coalesce(F.octet_length("text") > HUGE, F.lit(False))
+    hashes = staged(docs.select("doc_id", "n_points", huge.alias("huge"), F.arrow_udf(_hashed, HASHED)(
+        F.when(~huge, F.col("text"))).alias("h")).select("doc_id", "n_points", "huge", "h.*"))
+    if not hashes.where("huge").isEmpty():
+        hashes = hashes.where("not huge").drop("huge").unionByName(staged(_huge_hashes(docs.where(huge))))
     same = ["fingerprint", "n_bytes"]
     shared = hashes.groupBy(*same).agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    candidates = hashes.join(shared, same).select("doc_id", *same).distinct()
+    # Written first, so that Spark knows how few they are and can leave the texts in place.
+    candidates = staged(hashes.join(shared, same).select("doc_id", *same).distinct())
     differing = (docs.join(candidates, "doc_id")
                  .select(*same, F.explode(_chunks(F.col("text"))).alias("c"))
                  .groupBy(*same, "c.at").agg((F.min("c.chunk") != F.max("c.chunk")).alias("differs"))
