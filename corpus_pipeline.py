@@ -16,6 +16,8 @@ from foodlens.sources.tables import table_path
 
 #: Least share of a document's letters that its main language must have.
 LEAST_SHARE = 0.3
+#: Least characters of a line that is cut for a repeat with one edit.
+LEAST_LINE = 20
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -28,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut lines that an earlier document has, but for an edit; drop what is left empty."""
-    return line_dedup.without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return line_dedup.without_repeated_lines(docs, min_chars=LEAST_LINE).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

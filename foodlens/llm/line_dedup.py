@@ -1,17 +1,21 @@
 """Lines that repeat an earlier line of the corpus, but for at most one edit.
 
-Two lines are within one edit exactly when they agree after deleting at most one
-character from either, at matching places.  So every line would emit all its
-variants with one character deleted, as hashes, and equal variants would meet in a
-join, where the true edit distance decides.  To keep that join small, a line emits
-variants only if it can have a partner: one edit leaves the first or the second
-half of a line untouched, so lines whose halves nobody shares are settled by four
-hashes.  Exact repeats are collapsed first, so a line found a million times emits
-once, and lines that share a variant differ in one inserted character.
+Every line emits itself and all its variants with one character deleted, as hashes.
+Two lines are one edit apart exactly when one equals a variant of the other, or when
+both have the same variant with the same place deleted.  So equal variants meet in a
+shuffle, each line takes the earliest line it meets there, and the true edit distance
+of these two decides.  A group never grows into pairs, however many lines share a
+variant.
+
+To keep the shuffle small, a line emits variants only if it can have a partner: one
+edit leaves the first or the second half of a line untouched, so lines whose halves
+nobody shares are settled by four hashes.  Exact repeats are collapsed first, so a
+line found a million times emits once.
 
 Lines are ordered by document id, then line number, null ids first.  A line is kept
-if no earlier line equals it or is one edit away from it.  Lines under ``min_chars``
-characters match equal lines only, as one edit can make another word of a short one.
+if no earlier line equals it or is one edit away from it.  With ``min_chars``, lines
+with fewer characters match equal lines only, as one edit can make another word of a
+short one.
 Blank lines are always kept and match nothing.
 Rows with the same id count as the same document.  Null texts have no lines.
 """
@@ -20,11 +24,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from foodlens.llm.staging import staged
 
-MIN_CHARS = 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -36,7 +39,7 @@ def _powers(n: int) -> np.ndarray:
 
 
 def deletion_hashes(line: str) -> np.ndarray:
-    """Hashes of a line and of all its variants with one character deleted."""
+    """Hashes of a line and of its variants without the first, second, ... character."""
     codes = np.frombuffer(line.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
     codes *= codes | np.uint64(0x5851F42D4C957F00)
     powers = _powers(len(codes) + 1)
@@ -44,7 +47,7 @@ def deletion_hashes(line: str) -> np.ndarray:
     after = before[-1] - before  # what stands at or behind each place
     whole = before[-1:] * _BASE
     # Characters behind the deleted one move one place forward: all others gain a power.
-    return np.unique(np.concatenate([whole, before[:-1] * _BASE + after[1:]]))
+    return np.concatenate([whole, before[:-1] * _BASE + after[1:]])
 
 
 def _variants(lines: pa.Array) -> pa.Array:
@@ -63,7 +66,7 @@ def _halves(line: Column, n: Column) -> Column:
     return F.array_distinct(F.array(*out))
 
 
-def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_chars: int = 0) -> DataFrame:
     """One row per line: doc_id, line_no (from 0), n_chars, kept, and the earliest
     line that it repeats or else itself (first_doc_id, first_line_no)."""
     docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
@@ -74,41 +77,54 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min
         F.when(filled, F.xxhash64("line")).alias("h1"), F.when(filled, F.xxhash64(F.lit(1), "line")).alias("h2"),
         F.when(filled & (n >= min_chars), _halves(F.col("line"), n)).alias("halves")))
     distinct = staged(lines.where("h1 is not null").groupBy("h1", "h2", "halves").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("first")))
+        F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n")))
+    near = _one_edit_away(docs, distinct)
+    moved = staged(distinct.select("h1", "h2", "first", "n").join(near, ["h1", "h2"], "left")
+                   .where("n > 1 or near is not null")
+                   .select("h1", "h2", F.coalesce(F.least("near", "first"), "first").alias("first")))
+    own = F.struct("doc_id", "line_no")
+    first = F.coalesce("first", own)
+    return lines.join(moved, ["h1", "h2"], "left").select(
+        "doc_id", "line_no", "n_chars", first.eqNullSafe(own).alias("kept"),
+        first["doc_id"].alias("first_doc_id"), first["line_no"].alias("first_line_no"))
+
+
+def _one_edit_away(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``(h1, h2, near)``: the earliest place of a line that is one edit away from
+    each distinct line and stands before it."""
     halves = distinct.select("h1", "h2", "first", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     suspects = halves.join(shared, "half").select("h1", "h2", "first").distinct()
-    # Fetch the suspects' texts: one row a document, so each text is split once.
-    wanted = suspects.groupBy(F.col("first.doc_id").alias("id")).agg(
-        F.collect_list(F.struct("first.line_no", "h1", "h2")).alias("wanted"))
+    # Fetch the suspects' texts: one row a document, so each text is split once.  The
+    # list is written first, so that Spark knows its size and can leave the texts in place.
+    wanted = staged(suspects.groupBy(F.col("first.doc_id").alias("id")).agg(
+        F.collect_list(F.struct("first.line_no", "h1", "h2")).alias("wanted")))
     texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")))
     found = staged(texts.select("doc_id", F.split("text", "\n").alias("all"), F.explode("wanted").alias("w")).select(
         "w.h1", "w.h2", F.struct("doc_id", "w.line_no").alias("first"), F.get("all", F.col("w.line_no")).alias("line"))
         .where(F.xxhash64("line") == F.col("h1")).distinct())
-    variants = found.select("h1", "h2", "first", F.explode(F.arrow_udf(_variants, "array<long>")("line")).alias("variant"))
-    later, earlier = (variants.select("variant", F.struct("h1", "h2").alias(side), F.col("first").alias(f"{side}_first"))
-                      for side in ("later", "earlier"))
-    pairs = (later.join(earlier, "variant").where("earlier_first < later_first")
-             .select("later", "earlier", "earlier_first").distinct())
-    for side in ("later", "earlier"):
-        pairs = pairs.join(found.select(F.struct("h1", "h2").alias(side), F.col("line").alias(f"{side}_line")), side)
-    near = (pairs.where(F.levenshtein("later_line", "earlier_line", 1) >= 0)
-            .groupBy("later.h1", "later.h2").agg(F.min("earlier_first").alias("near")))
-    firsts = distinct.select("h1", "h2", "first").join(near, ["h1", "h2"], "left").select(
-        "h1", "h2", F.coalesce(F.least("near", "first"), "first").alias("first"))
-    own = F.struct("doc_id", "line_no")
-    first = F.coalesce("first", own)
-    return lines.join(firsts, ["h1", "h2"], "left").select(
-        "doc_id", "line_no", "n_chars", first.eqNullSafe(own).alias("kept"),
-        first["doc_id"].alias("first_doc_id"), first["line_no"].alias("first_line_no"))
+    variants = found.select(F.struct("first", "h1", "h2").alias("own"), F.posexplode(
+        F.arrow_udf(_variants, "array<long>")("line")).alias("place", "variant"))
+    # Place 0 is the line itself: it meets all variants, and a variant meets it and
+    # the variants that lack the same place.
+    whole, by_variant = F.col("place") == 0, Window.partitionBy("variant")
+    met = F.when(whole, F.min(F.when(~whole, F.col("own"))).over(by_variant)).otherwise(F.least(
+        F.min(F.when(whole, F.col("own"))).over(by_variant), F.min("own").over(Window.partitionBy("variant", "place"))))
+    pairs = (variants.select("own", met.alias("met")).where("met.first < own.first")
+             .select("own.h1", "own.h2", F.col("met.h1").alias("met1"), F.col("met.h2").alias("met2"),
+                     F.col("met.first").alias("near")).distinct())
+    line = found.select("h1", "h2", "line")
+    met_line = found.select(F.col("h1").alias("met1"), F.col("h2").alias("met2"), F.col("line").alias("met_line"))
+    return (pairs.join(line, ["h1", "h2"]).join(met_line, ["met1", "met2"])
+            .where(F.levenshtein("line", "met_line", 1) >= 0).groupBy("h1", "h2").agg(F.min("near").alias("near")))
 
 
 def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                           min_chars: int = MIN_CHARS) -> DataFrame:
+                           min_chars: int = 0) -> DataFrame:
     """``docs`` with repeated lines cut from their texts.  Rows of which nothing but
     blanks is left go; all other rows and columns stay."""
-    dropped = (repeated_lines(docs, key, text, min_chars).where("not kept")
-               .groupBy(F.col("doc_id").alias("_cut_id")).agg(F.collect_set("line_no").alias("_cut_lines")))
+    dropped = staged(repeated_lines(docs, key, text, min_chars).where("not kept")
+                     .groupBy(F.col("doc_id").alias("_cut_id")).agg(F.collect_set("line_no").alias("_cut_lines")))
     joined = docs.join(dropped, F.col(key).cast("long").eqNullSafe(F.col("_cut_id")), "left")
     rest = F.array_join(F.filter(F.split(docs[text], "\n"), lambda line, i: ~F.array_contains("_cut_lines", i)), "\n")
     cut = F.col("_cut_lines").isNotNull()
