@@ -35,6 +35,7 @@ from foodlens.llm.staging import staged
 
 SYMBOLS = 128
 CHUNKS, WIDTH = 7, 6
+ROW = 250  # shingles that take as much room or time as a row by itself
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BLANK = np.zeros(256, bool)
 _BLANK[[32, *range(9, 14)]] = True
@@ -249,7 +250,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     close = staged(compare_blocks(rest, "key", "id", _with_partner(most, percent), "id long, key long").distinct())
     rest = staged(rest.join(close, ["id", "key"]).join(sets_of(close.select("id").distinct()), "id"))
     links = links.unionByName(staged(compare_blocks(
-        rest, "key", "id", _linked(most, percent), "a long, b long", most=200, bin_rows=2000)))
+        rest, "key", "id", _linked(most, percent), "a long, b long", f"n_shingles + {ROW}", most=200 * 2 * ROW, bin_size=2000 * 2 * ROW)))
 
     groups = texts.select(*same, "id").join(components(links).withColumnRenamed("node", "id"), "id", "left").select(
         *same, F.coalesce("component_id", "id").alias("component_id"))

@@ -51,8 +51,10 @@ def test_token_counts_equal_the_tokenizer(spark, tokenizer_dir):
     assert [r.n for r in got] == [len(tokenizer.encode(r.text or "", add_special_tokens=False).ids) for r in got]
 
 
-def test_exact_duplicates_against_plain_grouping(spark, monkeypatch):
-    rows = [(i, t) for i, t in enumerate(ODD_TEXTS)] + [(50, "a b"), (51, "a  b"), (52, "ab"), (52, "ab"), (53, "x" * 70_000), (54, "x" * 69_999 + "y")]
+@pytest.mark.parametrize("huge", [exact_dedup.HUGE, 8])
+def test_exact_duplicates_against_plain_grouping(spark, monkeypatch, huge):
+    monkeypatch.setattr(exact_dedup, "HUGE", huge)
+    rows = [(i, t) for i, t in enumerate(ODD_TEXTS)] + [(50, "a b"), (51, "a  b"), (52, "ab"), (52, "ab"), (53, "x" * 70_000), (55, "x" * 70_000 + " "), (56, " " * 20), (54, "x" * 69_999 + "y")]
     groups = defaultdict(list)
     squeezed = lambda t: "".join(c for c in t or "" if c not in " \t\n\x0b\x0c\r")
     for i, t in rows:
@@ -81,13 +83,14 @@ def within_one_edit(a, b):
     return a[i + 1:] == b[i + 1:] if len(a) == len(b) else a[i:] == b[i + 1:]
 
 
-def test_repeated_lines_against_all_pairs(spark):
+@pytest.mark.parametrize("min_chars", [0, 20])
+def test_repeated_lines_against_all_pairs(spark, min_chars):
     pick = random.Random(3)
     rows = [(None, None), (None, "alpha beta gamma delta x"), (101, "")]
     for i in range(60):
         lines = []
         for _ in range(pick.randrange(5)):
-            line = pick.choice(["alpha beta gamma delta x", "one two three four five", "short", "", " \t"])
+            line = pick.choice(["alpha beta gamma delta x", "one two three four five", "short", "aab", "é", "", " \t"])
             for _ in range(pick.randrange(4)):
                 at = pick.randrange(len(line) + 1)
                 line = line[:at] + pick.choice(["", "a", "z"]) + line[at + pick.randrange(2):]
@@ -95,10 +98,10 @@ def test_repeated_lines_against_all_pairs(spark):
         rows.append((i, "\n".join(lines)))
     rows.append(rows[5])
     lines = [((i is not None, i or 0), n, x) for i, t in rows if t is not None for n, x in enumerate(t.split("\n"))]
-    same = lambda x, y: x.strip() and (x == y or min(len(x), len(y)) >= 20 and within_one_edit(x, y))
+    same = lambda x, y: x.strip() and y.strip() and (x == y or min(len(x), len(y)) >= min_chars and within_one_edit(x, y))
     want = sorted((i, n, min([(i, n)] + [(j, m) for j, m, y in lines if (j, m) < (i, n) and same(x, y)])) for i, n, x in lines)
     place = lambda i, n: ((i is not None, i or 0), n)
-    got = line_dedup.repeated_lines(docs(spark, rows)).collect()
+    got = line_dedup.repeated_lines(docs(spark, rows), min_chars=min_chars).collect()
     assert sorted((*place(r.doc_id, r.line_no), place(r.first_doc_id, r.first_line_no)) for r in got) == want
     kept = line_dedup.without_repeated_lines(docs(spark, [(1, "a first line of some length"), (2, "a first line of some length"), (3, None), (4, "")]))
     assert sorted((r.doc_id, r.text) for r in kept.collect() if r.text) == [(1, "a first line of some length")]
@@ -107,7 +110,7 @@ def test_repeated_lines_against_all_pairs(spark):
 
 def test_short_repeated_lines_leave_no_stub(spark):
     copy = "Menu\n\na line of more than twenty characters\nShare"
-    kept = line_dedup.without_repeated_lines(docs(spark, [(1, copy), (2, copy), (3, "Menu\nMend")]))
+    kept = line_dedup.without_repeated_lines(docs(spark, [(1, copy), (2, copy), (3, "Menu\nMend")]), min_chars=20)
     assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, copy), (3, "Mend")]
 
 
