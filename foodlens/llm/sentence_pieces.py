@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession, functions as F
 
 SPACE = "▁"
+LONG = 1000  # characters from which a word's positions are worked out together
 SLICE_CHARS = 3_000_000  # characters whose lattices are in memory at once
 _HASH = np.uint64(0x100000001B3)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -43,6 +44,37 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def draws(seed: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A number between 0 and 1 for each place of a row with this seed."""
+    return ((_mixed(seed ^ _mixed(places.astype(np.uint64))) >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0 ** 53
+
+
+def running_shares(weight: np.ndarray) -> np.ndarray:
+    """The forward pass over one long word: from the weight of the piece of each length
+    that ends at each position to its running share of all ways to get there.
+
+    Only the weight of all ways to a position depends on the position before, so that
+    is summed step by step over the pieces there are, and the shares follow at once."""
+    n, widest = weight.shape
+    end, length = np.nonzero(weight)
+    cuts = np.searchsorted(end, np.arange(n + 1)).tolist()
+    pieces = list(zip(length.tolist(), weight[end, length].tolist()))
+    recent, growth = [0.0] * (widest - 1) + [1.0], np.empty(n)
+    for p in range(n):  # recent[-1 - k]: weight of all ways to k characters before
+        total = 0.0
+        for k, w in pieces[cuts[p]:cuts[p + 1]]:
+            total += w * recent[-1 - k]
+        growth[p] = total / recent[-1]
+        recent.append(total)
+        if len(recent) > 8 * widest or total < 1e-150:
+            recent = [x / total for x in recent[-widest:]]
+    reach = np.zeros((n, widest))
+    reach[:, 0] = 1
+    for k in range(1, widest):
+        reach[k:, k] = reach[k:, k - 1] / growth[:n - k]
+    return np.cumsum(weight * reach, axis=1) / growth[:, None]
+
+
 class PieceModel:
     """The pieces of a SentencePiece model with sampling weights.
 
@@ -107,7 +139,11 @@ class PieceModel:
             row, end, at = row[same], end[same] + k, at[same]
             weight[row, end, k] = self.weights[at]
             piece[row, end, k] = self.ids[at]
-        reach = np.zeros((words, widest), np.float32)
+        if n > LONG:
+            for own in weight:
+                own[:] = running_shares(own)
+            return weight, piece
+        reach = np.zeros((words, widest))  # of many rare characters too large for single precision
         reach[:, 0] = 1
         for p in range(n):  # reach[:, k]: weight of all ways to k characters before the end
             ways = np.cumsum(weight[:, p] * reach, axis=1)
@@ -139,9 +175,21 @@ class PieceModel:
             here = by_length[np.searchsorted(sorted_size, n):np.searchsorted(sorted_size, n, "right")]
             row, seed, begin, offset = row_of[word_of[here]], seeds[here], starts[here], offsets[here]
             end = np.full(len(here), n)
+            if n > LONG:
+                for r, own, b, o in zip(row, seed, begin, offset):
+                    draw = draws(own, b + np.arange(1, n + 1))
+                    last = n - 1
+                    back = (share[r, :, :-1] < draw[:, None]).sum(axis=1)
+                    steps = back.tolist()
+                    ends = []
+                    while last >= 0:
+                        ends.append(last)
+                        last -= steps[last] + 1
+                    ends = np.array(ends)
+                    out[o + ends - back[ends]] = piece[r, ends, back[ends]]
+                continue
             while len(end):
-                draw = _mixed(seed ^ _mixed((begin + end).astype(np.uint64)))
-                draw = ((draw >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0 ** 53
+                draw = draws(seed, begin + end)
                 k = (share[row, end - 1, :-1] < draw[:, None]).sum(axis=1)
                 out[offset + end - 1 - k] = piece[row, end - 1, k]
                 end = end - 1 - k

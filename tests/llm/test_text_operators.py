@@ -43,6 +43,17 @@ def test_pieces_are_drawn_by_their_weight(tokenizer_dir):
         assert abs(seen[way] / 4000 - m / sum(mass)) < 0.04
 
 
+def test_long_words_are_drawn_like_short_ones(tokenizer_dir, monkeypatch):
+    with open(os.path.join(tokenizer_dir, "piece_bpe_32k.model"), "rb") as f:
+        model = sentence_pieces.PieceModel(f.read(), 0.3)
+    pick = random.Random(4)
+    texts = ["".join(pick.choice(["nation", "al", "x", "日本", "é", "🎉" * 20]) for _ in range(n)) for n in (1, 2, 5, 40, 150)] + ["a b"]
+    want = [ids.tolist() for ids in model.encode_all(texts * 3, range(18), 1)]
+    monkeypatch.setattr(sentence_pieces, "LONG", 0)
+    assert [ids.tolist() for ids in model.encode_all(texts * 3, range(18), 1)] == want
+    assert [model.decode(ids) for ids in want] == texts * 3
+
+
 def test_token_counts_equal_the_tokenizer(spark, tokenizer_dir):
     from tokenizers import Tokenizer
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
