@@ -107,11 +107,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame, key: str = "doc_id", source
                .withColumn("weight", F.greatest(F.lit(1).cast("long"), F.coalesce("weight", F.lit(1)))))
     every = sources.agg(F.collect_list(F.struct("name", "blocks", "weight")).alias("all"))
     cycles = staged(spark.sql(CYCLES, sources=every).withColumn("kinds", F.expr(KINDS)))
-    slots = cycles.select("first_cycle", "base", "cycle_slots", "shares",
-                          F.posexplode(F.expr(SCHEDULE)).alias("at", "share"))
+    # Names take the shares' places first, or each slot would carry the list of all sources.
+    named = cycles.withColumn("picks", F.expr(SCHEDULE)).withColumn("names", F.expr("transform(picks, i -> shares[i].name)"))
+    slots = named.select("first_cycle", "base", "cycle_slots", F.posexplode("names").alias("at", "name"))
     nth = Window.partitionBy("first_cycle", "name").orderBy("at")
-    slots = (slots.withColumn("name", F.expr("shares[share].name"))
-             .select("name", "first_cycle", "base", "cycle_slots", "at", (F.row_number().over(nth) - 1).alias("nth")))
+    slots = slots.select("name", "first_cycle", "base", "cycle_slots", "at", (F.row_number().over(nth) - 1).alias("nth"))
     # Each source's weight and the cycles at which the mix changes go along with its buckets.
     starts = cycles.select(F.explode("shares").alias("s"), "starts").groupBy("s.name").agg(F.first("starts").alias("starts"))
     buckets = buckets.select("name", "bucket", "ahead").join(sources.select("name", "weight"), "name").join(starts, "name")
