@@ -3,13 +3,13 @@
 A phrase that occurs ``support`` times has parts that occur at least as often.  So every
 phrase is first counted in one of many buckets by its hash; a bucket's total is never
 below the count of a phrase in it, and a phrase stays a candidate only while its own
-bucket and those of its parts reach the support.  The candidates form a double-array
-trie that is sent to all tasks, where numpy moves the states of all positions of a text
-on together, word by word, and counts the states in which a candidate ends.  The sums
-over all tasks are exact, whatever shared a bucket.
+bucket and those of its parts reach the support.  The candidates in a slice of the texts
+form a double-array trie, where numpy moves the states of all positions of the slice on
+together, word by word, and counts the states in which a candidate ends.  The sums over
+all slices are exact, whatever shared a bucket.
 
-Buckets and tries are bounded.  Larger inputs are counted in several rounds, each for
-the phrases whose first two words hash to it, and with several tries.
+So the texts are read three times (for words, buckets and phrases), however large the
+input.  Buckets are bounded; where they fill up, more candidates are counted and summed.
 
 Texts are lower-cased (A-Z) and cut into pieces at ``.,;:!?`` and line ends, and pieces
 into words at spaces and tabs; no phrase crosses a piece.  Null texts are empty, a null
@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,9 +32,9 @@ from foodlens.llm.word_trie import SYMBOLS, DoubleArray
 
 UNKNOWN = "und"
 SLICE_BYTES = 1 << 23  # text handled at a time
-MOST_BUCKETS = 1 << 27  # a bit each is sent to the tasks
-ROUND_WORDS = 1 << 28  # words counted in one round, on average
-TRIE_PHRASES = 1 << 20  # phrases of a trie, on average
+MOST_BUCKETS = 1 << 30  # a bit each is sent to the tasks
+ROUND_WORDS = 1 << 24  # words of a slice whose phrases are looked up in one round, on average
+TRIE_PHRASES = 1 << 20  # phrases of a trie
 _BLOCK = 1 << 16  # buckets summed together
 
 _KIND = np.zeros(256, np.uint8)  # 0 in a word, 1 between words, 2 between pieces
@@ -92,7 +91,7 @@ def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return value ^ (value >> np.uint64(32))
 
 
-def _phrase_hashes(words: Words, longest: int, rounds: int, number: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _phrase_hashes(words: Words, longest: int, rounds: int = 1, number: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For phrases of 2, 3, ... words: a hash for each position, and whether a phrase of
     this round starts there."""
     hashed = lambda names: pd.util.hash_array(names.to_numpy(zero_copy_only=False), categorize=False)
@@ -123,13 +122,13 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(counted, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
-def _full_buckets(texts: DataFrame, buckets: int, support: int, longest: int, rounds: int, number: int) -> np.ndarray:
+def _full_buckets(texts: DataFrame, buckets: int, support: int, longest: int) -> np.ndarray:
     """A bit for each bucket: whether its phrases together reach the support."""
     shift = np.uint64(64 - buckets.bit_length() + 1)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _slices(batches):
-            met = np.sort(np.concatenate([(value[starts] >> shift).astype(np.uint32) for value, starts in _phrase_hashes(words, longest, rounds, number)]))
+            met = np.sort(np.concatenate([(value[starts] >> shift).astype(np.uint32) for value, starts in _phrase_hashes(words, longest)]))
             first = np.flatnonzero(np.diff(met, prepend=-1))
             bucket, n = met[first], np.minimum(np.diff(first, append=len(met)), support).astype(np.uint8)
             cuts = np.searchsorted(bucket, np.arange(0, buckets + 1, _BLOCK)).astype(np.int32)
@@ -151,115 +150,81 @@ def _full_buckets(texts: DataFrame, buckets: int, support: int, longest: int, ro
     return found.ravel()
 
 
-def _candidates(texts: DataFrame, full: np.ndarray, buckets: int, longest: int, rounds: int, number: int) -> DataFrame:
-    """``(lang, phrase)`` of every phrase whose bucket, and those of its parts, are full."""
-    shift = np.uint64(64 - buckets.bit_length() + 1)
-    sent = texts.sparkSession.sparkContext.broadcast(full)
-
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = sent.value
-        for words in _slices(batches):
-            prefix, before = words.language.astype(np.int64) * len(words.distinct) + words.code, None
-            for size, (value, starts) in enumerate(_phrase_hashes(words, longest, rounds, number), 2):
-                at = np.flatnonzero(starts if before is None else starts & before[:-1] & (before[1:] | (rounds > 1)))
-                bucket = value[at] >> shift
-                at = at[(bits[bucket >> np.uint64(3)] >> (7 - (bucket & np.uint64(7))).astype(np.uint8)) & 1 == 1]
-                before = np.zeros(len(value), bool)
-                before[at] = True
-                _, first, same = np.unique(prefix[at] * len(words.distinct) + words.code[at + size - 1], return_index=True, return_inverse=True)
-                prefix = np.zeros(len(value), np.int64)
-                prefix[at] = same
-                where = at[first]
-                parts = [words.distinct.take(pa.array(words.code[where + i])) for i in range(size)]
-                yield pa.RecordBatch.from_arrays([words.languages.take(pa.array(words.language[where])),
-                                                  pc.binary_join_element_wise(*parts, _wide(" ")).cast(pa.string())], ["lang", "phrase"])
-
-    return texts.mapInArrow(found, "lang string, phrase string").distinct()
+def _candidates(words: Words, bits: np.ndarray, shift: np.uint64, longest: int, rounds: int, number: int) -> np.ndarray:
+    """The phrases of this round whose bucket, and those of their parts, are full.  A row
+    holds the numbers of the language and the words, -1 behind a shorter phrase."""
+    prefix, before, found = words.language.astype(np.int64) * len(words.distinct) + words.code, None, []
+    for size, (value, starts) in enumerate(_phrase_hashes(words, longest, rounds, number), 2):
+        at = np.flatnonzero(starts if before is None else starts & before[:-1] & (before[1:] | (rounds > 1)))
+        bucket = value[at] >> shift
+        at = at[(bits[bucket >> np.uint64(3)] >> (7 - (bucket & np.uint64(7))).astype(np.uint8)) & 1 == 1]
+        before = np.zeros(len(value), bool)
+        before[at] = True
+        _, first, same = np.unique(prefix[at] * len(words.distinct) + words.code[at + size - 1], return_index=True, return_inverse=True)
+        prefix = np.zeros(len(value), np.int64)
+        prefix[at] = same
+        rows = np.full((len(first), 1 + longest), -1, np.int32)
+        rows[:, 0] = words.language[at[first]]
+        rows[:, 1:1 + size] = words.code[at[first][:, None] + np.arange(size)]
+        found.append(rows)
+    return np.concatenate(found)
 
 
 class PhraseTrie:
-    """Counts the occurrences of known phrases in texts."""
-
-    def __init__(self, ids: np.ndarray, languages: pa.Array, phrases: pa.Array, longest: int):
-        split = pc.split_pattern(phrases, " ")
-        coded, named = split.flatten().dictionary_encode(), languages.dictionary_encode()
-        self.words, self.languages = coded.dictionary, named.dictionary
-        self.digits = max(1, -(-len(self.words).bit_length() // 7))
-        sizes = pc.list_value_length(split).to_numpy()
-        codes, first = coded.indices.to_numpy(), np.cumsum(sizes) - sizes
-        words = (np.where(i < sizes, codes[np.minimum(first + i, len(codes) - 1)], -1) for i in range(longest))
-        columns = (column for numbers in chain([named.indices.to_numpy()], words) for column in self.symbols(numbers))
-        self.trie = DoubleArray(len(phrases), columns)
-        order = np.argsort(self.trie.accepting)
-        self.states, self.ids = self.trie.accepting[order], ids[order]
-        roots = np.full(len(self.languages), self.trie.root)
-        for column in self.symbols(np.arange(len(self.languages))):
-            roots = self.trie.step(roots, column)
-        self.roots = np.append(roots, -1)  # the last is for unknown languages
+    """Counts the occurrences of some phrases, given as rows of numbers, in a slice."""
+
+    def __init__(self, phrases: np.ndarray, words: Words):
+        self.words, self.longest = words, phrases.shape[1] - 1
+        self.digits = max(1, -(-max(len(words.distinct), len(words.languages)).bit_length() // 7))
+        self.trie = DoubleArray(len(phrases), (column for numbers in phrases.T for column in self.symbols(numbers)))
 
     def symbols(self, numbers: np.ndarray) -> Iterator[np.ndarray]:
         """The digits of word numbers, high ones first; -1 for no word."""
         for shift in range(7 * (self.digits - 1), -1, -7):
             yield np.where(numbers < 0, -1, numbers >> shift & (SYMBOLS - 1))
 
-    def ends(self, words: Words, longest: int) -> Iterator[np.ndarray]:
+    def ends(self) -> Iterator[np.ndarray]:
         """The states reached after 2, 3, ... words, from every position that gets so far."""
-        number = lambda values, known: pc.fill_null(pc.index_in(values, value_set=known.cast(values.type)), -1).to_numpy()
-        code = number(words.distinct, self.words)[words.code]
-        states = self.roots[number(words.languages, self.languages)][words.language]
-        at = np.arange(len(code))
-        for size in range(1, longest + 1):
-            alive = (states >= 0) & (code[at] >= 0)
-            states, at = states[alive], at[alive]
+        states, at = np.full(len(self.words.code), self.trie.root), np.arange(len(self.words.code))
+        for size in range(self.longest + 1):  # the language comes first
+            numbers = self.words.code if size else self.words.language
             for shift in range(7 * (self.digits - 1), -1, -7):
-                states = self.trie.step(states, code[at] >> shift & (SYMBOLS - 1))
+                states = self.trie.step(states, numbers[at] >> shift & (SYMBOLS - 1))
                 states, at = states[states >= 0], at[states >= 0]
             if size > 1:
                 yield states
-            on = words.goes_on[at]
-            states, at = states[on], at[on] + 1
+            if size:
+                on = self.words.goes_on[at]
+                states, at = states[on], at[on] + 1
 
-
-def _occurrences(texts: DataFrame, trie: PhraseTrie, longest: int) -> DataFrame:
-    """``(id, a)``: how often each phrase of the trie occurs."""
-    sent = texts.sparkSession.sparkContext.broadcast(trie)
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = sent.value
-        total = np.zeros(known.trie.mask + 1, np.int64)
-        for words in _slices(batches):
-            for states in known.ends(words, longest):
-                total += np.bincount(states, minlength=len(total))
-        a = total[known.states]
-        yield pa.RecordBatch.from_arrays([pa.array(known.ids[a > 0]), pa.array(a[a > 0])], ["id", "a"])
-
-    return texts.mapInArrow(counted, "id long, a long").groupBy("id").agg(F.sum("a").alias("a"))
+    def counts(self) -> np.ndarray:
+        """How often each phrase occurs."""
+        return np.bincount(np.concatenate(list(self.ends())), minlength=self.trie.mask + 1)[self.trie.accepting]
 
 
 def phrase_counts(texts: DataFrame, total_words: int, support: int, longest: int) -> DataFrame:
     """``(lang, phrase, a)`` of every phrase of 2 to ``longest`` words that occurs at
     least ``support`` times."""
-    rounds = total_words // ROUND_WORDS + 1
-    buckets = min(MOST_BUCKETS, max(_BLOCK, 1 << (total_words // rounds).bit_length()))
-    found = []
-    for number in range(rounds):
-        full = _full_buckets(texts, buckets, support, longest, rounds, number)
-        candidates = staged(_candidates(texts, full, buckets, longest, rounds, number)
-                            .withColumn("id", F.monotonically_increasing_id()))
-        tries = candidates.count() // TRIE_PHRASES + 1
-        for part in range(tries):
-            mine = candidates.where(F.pmod(F.xxhash64("phrase"), F.lit(tries)) == part)
-            held = mine.select("id", "lang", "phrase").toArrow()
-            if len(held):
-                trie = PhraseTrie(held["id"].to_numpy(), *(held[c].combine_chunks() for c in ("lang", "phrase")), longest)
-                del held
-                found.append(staged(_occurrences(texts, trie, longest).where(F.col("a") >= support).join(mine, "id").select("lang", "phrase", "a")))
-    if not found:
-        return texts.sparkSession.createDataFrame([], "lang string, phrase string, a long")
-    every = found[0]
-    for more in found[1:]:
-        every = every.unionByName(more)
-    return every
+    buckets = min(MOST_BUCKETS, max(_BLOCK, 1 << total_words.bit_length()))
+    shift = np.uint64(64 - buckets.bit_length() + 1)
+    sent = texts.sparkSession.sparkContext.broadcast(_full_buckets(texts, buckets, support, longest))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _slices(batches):
+            rounds = len(words.code) // ROUND_WORDS + 1
+            for number in range(rounds):
+                candidates = _candidates(words, sent.value, shift, longest, rounds, number)
+                for low in range(0, len(candidates), TRIE_PHRASES):
+                    phrases = candidates[low:low + TRIE_PHRASES]
+                    # A null word joins nothing, so shorter phrases end where they should.
+                    parts = [words.distinct.take(pa.array(column, mask=column < 0)) for column in phrases.T[1:]]
+                    yield pa.RecordBatch.from_arrays([
+                        words.languages.take(pa.array(phrases[:, 0])),
+                        pc.binary_join_element_wise(*parts, _wide(" "), null_handling="skip").cast(pa.string()),
+                        pa.array(PhraseTrie(phrases, words).counts())], ["lang", "phrase", "a"])
+
+    return staged(texts.mapInArrow(counted, "lang string, phrase string, a long")
+                  .groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= support))
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:

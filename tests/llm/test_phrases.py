@@ -53,6 +53,17 @@ def test_against_plain_counts(spark, monkeypatch, words_a_round, trie):
     assert sorted(map(tuple, phrases.collocations(docs, top=60).collect())) == _plain(rows, 10, 60)
 
 
+def test_texts_are_read_equally_often_however_many_phrases(spark, monkeypatch):
+    docs = spark.createDataFrame([(" ".join(f"w{i} w{i * j % 97}" for i in range(90)), "en") for j in range(12)] * 10, "text string, lang string")
+    reads, split = [], type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda *a, **k: reads.append(1) or split(*a, **k))
+    for words_a_round, trie in ((1 << 24, 1 << 20), (50, 30)):
+        monkeypatch.setattr(phrases, "ROUND_WORDS", words_a_round)
+        monkeypatch.setattr(phrases, "TRIE_PHRASES", trie)
+        phrases.collocations(docs)
+    assert len(reads) == 6
+
+
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
 
