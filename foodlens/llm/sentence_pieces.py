@@ -20,17 +20,20 @@ as key 0.  Both functions build columns, so other columns never matter.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession, functions as F
 
 SPACE = "▁"
 LONG = 1000  # characters from which a word's positions are worked out together
-SLICE_CHARS = 3_000_000  # characters whose lattices are in memory at once
+SLICE_CHARS = 1_000_000  # characters whose lattices are in memory at once
 _HASH = np.uint64(0x100000001B3)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _UNITS = re.compile(r" *[^ ]+| +")
@@ -200,40 +203,41 @@ class PieceModel:
 
     def encode(self, text: str, key: int, seed: int) -> np.ndarray:
         """The pieces of one text."""
-        return self.encode_all([text], [key], seed)[0]
+        return next(self.encode_all([text], [key], seed))
 
-    def encode_all(self, texts: list[str], keys: list[int], seed: int) -> list[np.ndarray]:
-        parts: list[list[np.ndarray]] = [[] for _ in texts]
-        words, rows, held = [], [], 0
-
-        def flush() -> None:
-            nonlocal words, rows, held
-            if not words:
-                return
-            sizes = [len(w) for _, _, w in rows]
-            seeds = np.repeat(np.array([s for _, s, _ in rows], np.uint64), sizes)
-            lengths = np.fromiter(map(len, words), np.int64, len(words))
-            starts = np.cumsum(lengths) - lengths
-            heads = np.cumsum(sizes) - sizes
-            starts += np.repeat(np.array([b for (_, b), _, _ in rows]) - starts[heads], sizes)
-            ends = np.cumsum(lengths)[heads + np.array(sizes) - 1]
-            codes = self.sample(words, seeds, starts)
-            for ((row, _), _, _), part in zip(rows, np.split(codes, ends[:-1])):
-                parts[row].append(self.spelled(part[part >= 0]))
-            words, rows, held = [], [], 0
+    def encode_all(self, texts: Iterable[str], keys: Iterable[int], seed: int) -> Iterator[np.ndarray]:
+        """The pieces of each text, a bounded amount of text at a time."""
+        for _, parts in groupby(self._parts(texts, keys, seed), itemgetter(0)):
+            yield np.concatenate([pieces for _, pieces in parts])
 
+    def _parts(self, texts: Iterable[str], keys: Iterable[int], seed: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Number of the text and pieces of every part of every text."""
+        words, rows, held = [], [], 0
         for row, (text, key) in enumerate(zip(texts, keys)):
             own = int(_mixed(np.array([key & 0xFFFFFFFFFFFFFFFF], np.uint64) ^ np.uint64(seed))[0])
+            if not text:
+                rows.append((row, 0, own, 0))
             for begin, part in segments(" " + text if text else ""):
                 units = _UNITS.findall(part) if "  " in part or part[-1] == " " else \
                     [" " + w for w in part[1:].split(" ")] if part[0] == " " else _UNITS.findall(part)
-                rows.append(((row, begin), own, units))
+                rows.append((row, begin, own, len(units)))
                 words += units
                 held += len(part)
                 if held >= SLICE_CHARS:
-                    flush()
-        flush()
-        return [np.concatenate(p) if p else np.zeros(0, np.int32) for p in parts]
+                    yield from self._slice(words, rows)
+                    words, rows, held = [], [], 0
+        if rows:
+            yield from self._slice(words, rows)
+
+    def _slice(self, words: list[str], rows: list[tuple[int, int, int, int]]) -> Iterator[tuple[int, np.ndarray]]:
+        """The same for the parts in ``rows``: number of the text, place in it, seed and how
+        many of the ``words`` the part has."""
+        row, begin, seed, sizes = zip(*rows)
+        bounds = np.cumsum([0, *map(len, words)])
+        starts = bounds[np.cumsum(sizes) - sizes]
+        codes = self.sample(words, np.repeat(np.array(seed, np.uint64), sizes), bounds[:-1] + np.repeat(np.array(begin) - starts, sizes))
+        for own, part in zip(row, np.split(codes, starts[1:])):
+            yield own, self.spelled(part[part >= 0])
 
     def spelled(self, codes: np.ndarray) -> np.ndarray:
         """Codes with characters that have no piece spelled in byte pieces."""
@@ -282,12 +286,16 @@ def encode(spark: SparkSession, model_path: str, key: Column, text: Column,
 
     @F.arrow_udf("array<int>")
     def sampled(keys: pa.Array, texts: pa.Array) -> pa.Array:
-        ids = _model(model.value, sharpness).encode_all(
-            [t or "" for t in texts.to_pylist()], [k or 0 for k in keys.to_pylist()], seed)
-        offsets = np.zeros(len(ids) + 1, np.int32)
-        np.cumsum([len(x) for x in ids], out=offsets[1:])
-        values = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values), mask=texts.is_null())
+        # A text has at most a piece for each byte and its leading space.  Pages of the
+        # array that stay unused take no memory.
+        room = (pc.sum(pc.binary_length(texts)).as_py() or 0) + len(texts)
+        values, offsets, end = np.empty(room, np.int32), np.zeros(len(texts) + 1, np.int32), 0
+        pieces = _model(model.value, sharpness).encode_all(
+            (t.as_py() or "" for t in texts), (k.as_py() or 0 for k in keys), seed)
+        for row, ids in enumerate(pieces, 1):
+            values[end:end + len(ids)] = ids
+            offsets[row] = end = end + len(ids)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values[:end]), mask=texts.is_null())
 
     # Else Spark would draw again wherever the column is used.
     return sampled.asNondeterministic()(key.cast("long"), text)
@@ -301,8 +309,10 @@ def decode(spark: SparkSession, model_path: str, ids: Column) -> Column:
     def joined(rows: pa.Array) -> pa.Array:
         pieces = _model(model.value, 1.0)
         ids, offsets = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy()
+        valid = rows.is_valid().to_pylist()
         # Row by row, since a batch of Python numbers takes many times the memory of its text.
-        return pa.array([pieces.decode(ids[a:b].tolist()) if valid else None for a, b, valid in zip(
-            offsets, offsets[1:], rows.is_valid().to_pylist())], pa.string())
+        text = lambda i: pieces.decode(ids[offsets[i]:offsets[i + 1]].tolist()) if valid[i] else None
+        return pa.concat_arrays([pa.array(map(text, range(i, min(i + 500, len(rows)))), pa.string())
+                                 for i in range(0, max(1, len(rows)), 500)])
 
     return joined(ids)

@@ -54,6 +54,17 @@ def test_long_words_are_drawn_like_short_ones(tokenizer_dir, monkeypatch):
     assert [model.decode(ids) for ids in want] == texts * 3
 
 
+def test_pieces_come_while_texts_are_read(tokenizer_dir, monkeypatch):
+    with open(f"{tokenizer_dir}/piece_bpe_32k.model", "rb") as f:
+        model = sentence_pieces.PieceModel(f.read(), 0.3)
+    monkeypatch.setattr(sentence_pieces, "SLICE_CHARS", 100)
+    read = []
+    texts = (read.append(i) or f"text number {i}" for i in range(1000))
+    found = model.encode_all(texts, range(1000), 0)
+    assert model.decode(next(found).tolist()) == "text number 0" and len(read) < 20
+    assert [model.decode(ids.tolist()) for ids in found] == [f"text number {i}" for i in range(1, 1000)]
+
+
 def test_token_counts_equal_the_tokenizer(spark, tokenizer_dir):
     from tokenizers import Tokenizer
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
