@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from foodlens.llm.key_filter import rows_among
 from foodlens.llm.staging import staged
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -130,9 +131,9 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
         hashes = hashes.where("not huge").drop("huge").unionByName(staged(_huge_hashes(docs.where(huge))))
     same = ["fingerprint", "n_bytes"]
     shared = hashes.groupBy(*same).agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    # Written first, so that Spark knows how few they are and can leave the texts in place.
+    # Written first, as they pick the texts to compare; all other texts stay in place.
     candidates = staged(hashes.join(shared, same).select("doc_id", *same).distinct())
-    differing = (docs.join(candidates, "doc_id")
+    differing = (rows_among(docs, "doc_id", candidates, "doc_id").join(candidates, "doc_id")
                  .select(*same, F.explode(_chunks(F.col("text"))).alias("c"))
                  .groupBy(*same, "c.at").agg((F.min("c.chunk") != F.max("c.chunk")).alias("differs"))
                  .where("differs").select(*same, "differs").distinct())

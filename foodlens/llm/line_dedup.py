@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from foodlens.llm.key_filter import rows_among
 from foodlens.llm.staging import staged
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -96,10 +97,10 @@ def _one_edit_away(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     suspects = halves.join(shared, "half").select("h1", "h2", "first").distinct()
     # Fetch the suspects' texts: one row a document, so each text is split once.  The
-    # list is written first, so that Spark knows its size and can leave the texts in place.
+    # list is written first, as it picks these documents; all other texts stay in place.
     wanted = staged(suspects.groupBy(F.col("first.doc_id").alias("id")).agg(
         F.collect_list(F.struct("first.line_no", "h1", "h2")).alias("wanted")))
-    texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")))
+    texts = rows_among(docs, "doc_id", wanted, "id").join(wanted, F.col("doc_id").eqNullSafe(F.col("id")))
     found = staged(texts.select("doc_id", F.split("text", "\n").alias("all"), F.explode("wanted").alias("w")).select(
         "w.h1", "w.h2", F.struct("doc_id", "w.line_no").alias("first"), F.get("all", F.col("w.line_no")).alias("line"))
         .where(F.xxhash64("line") == F.col("h1")).distinct())
