@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from foodlens.llm import language_id, line_dedup, near_dedup, sentence_pieces, source_mix
+from foodlens.llm.key_filter import split_rows
 from foodlens.llm.staging import staged
 from foodlens.sources.tables import table_path
 
@@ -42,10 +43,14 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
     repeated = staged(docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("_id")).agg(
         F.count("*").alias("_rows"), F.min(own).alias("_first")).where("_rows > 1"))
     number = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(2 ** 62 - 1)).bitwiseOR(F.lit(2 ** 62))
-    rows = staged(docs.join(repeated, F.col("doc_id") == F.col("_id"), "left").withColumn(
-        "_number", F.when(own != F.col("_first"), number).otherwise(F.col("doc_id"))))
+    # Texts are neither written again nor shuffled, but for those with a repeated id or a copy.
+    again, single = split_rows(docs, "doc_id", repeated, "_id")
+    again = staged(again.join(repeated, F.col("doc_id") == F.col("_id"), "left").select(
+        *docs.columns, "_rows", F.when(own != F.col("_first"), number).otherwise(F.col("doc_id")).alias("_number")))
+    rows = single.select(*docs.columns, F.lit(None).cast("long").alias("_rows"), F.col("doc_id").cast("long").alias("_number")).union(again)
     copies = staged(near_dedup.near_duplicates(rows, "_number").where("not kept").select(F.col("doc_id").alias("_number")).distinct())
-    kept = rows.join(copies, "_number", "left_anti")
+    some, others = split_rows(rows, "_number", copies, "_number")
+    kept = others.unionByName(some.join(copies, "_number", "left_anti"))
     once = kept.where("_rows is not null").dropDuplicates(["_number"])
     return kept.where("_rows is null").unionByName(once).select(*docs.columns)
 
@@ -59,11 +64,13 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     """The documents as piece ids, each with its slot and place in the mix.
 
     Files don't keep the order of their rows, so the mix is worked out from its rows
-    once more; sorting by ``slot``, then ``place`` restores it."""
+    once more; sorting by ``slot``, then ``place`` restores it.  Texts are encoded behind
+    the join with their places, as piece ids take more room in a shuffle."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    mix = source_mix.mix_sources(docs, source_mix.tempered_weights(docs))
+    placed = source_mix.with_places(docs.select("doc_id", "source", "text"), mix)
     pieces = sentence_pieces.encode(spark, model, F.col("doc_id"), F.col("text"))
-    encoded = docs.select("doc_id", "source", pieces.alias("piece_ids"))
-    return source_mix.with_places(encoded, source_mix.mix_sources(docs, source_mix.tempered_weights(docs)))
+    return placed.select("doc_id", "source", pieces.alias("piece_ids"), "slot", "place")
 
 
 STAGES = [

@@ -26,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from foodlens.llm.key_filter import rows_among
+from foodlens.llm.key_filter import rows_among, split_rows
 from foodlens.llm.staging import staged
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -126,8 +126,10 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     blanks is left go; all other rows and columns stay."""
     dropped = staged(repeated_lines(docs, key, text, min_chars).where("not kept")
                      .groupBy(F.col("doc_id").alias("_cut_id")).agg(F.collect_set("line_no").alias("_cut_lines")))
-    joined = docs.join(dropped, F.col(key).cast("long").eqNullSafe(F.col("_cut_id")), "left")
+    # Only texts with a line to cut are shuffled.
+    some, others = split_rows(docs.withColumn("_cut_key", F.col(key).cast("long")), "_cut_key", dropped, "_cut_id")
+    joined = some.join(dropped, F.col("_cut_key").eqNullSafe(F.col("_cut_id")), "left")
     rest = F.array_join(F.filter(F.split(docs[text], "\n"), lambda line, i: ~F.array_contains("_cut_lines", i)), "\n")
     cut = F.col("_cut_lines").isNotNull()
     columns = [F.when(cut, rest).otherwise(docs[c]).alias(c) if c == text else docs[c] for c in docs.columns]
-    return joined.where(~cut | (F.trim(rest) != "")).select(*columns)
+    return others.drop("_cut_key").union(joined.where(~cut | (F.trim(rest) != "")).select(*columns))

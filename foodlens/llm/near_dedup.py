@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from foodlens.llm.blocks import compare_blocks
 from foodlens.llm.components import components
+from foodlens.llm.key_filter import rows_among
 from foodlens.llm.staging import staged
 
 SYMBOLS = 128
@@ -221,20 +222,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
     filed = texts.select("id", F.posexplode(F.arrow_udf(_keys, "array<long>")("signature")).alias("key_no", "key"))
     shared = staged(filed.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    filed = staged(filed.join(shared, "key"))
+    filed = staged(rows_among(filed, "key", shared, "key").join(shared, "key"))
 
     def sets_of(ids: DataFrame) -> DataFrame:
         """The full sets of the texts named in ``id``, sorted."""
         ids = staged(ids.join(texts, "id").select("id", "n_shingles"))
         hashed = F.arrow_udf(lambda t: pa.array([np.sort(shingles(x, words).view(np.int64)) for x in t.to_pylist()],
                                                 pa.list_(pa.int64())), "array<long>").asNondeterministic()
-        found = docs.join(ids, F.col("doc_id") == F.col("id")).select("id", "n_shingles", hashed("text").alias("set"))
+        found = rows_among(docs, "doc_id", ids, "id").join(ids, F.col("doc_id") == F.col("id")).select("id", "n_shingles", hashed("text").alias("set"))
         return staged(found.where(F.size("set") == F.col("n_shingles")).dropDuplicates(["id"]).select("id", "set"))
 
-    pairs = filed.where("first != id").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    pairs = signed = staged(filed.where("first != id").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
     for side in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("signature").alias(f"{side}_signature")), side)
-    pairs = staged(pairs.where(F.arrow_udf(_distance, "int")("a_signature", "b_signature") <= most).select("a", "b"))
+        own = texts.select(F.col("id").alias(side), F.col("signature").alias(f"{side}_signature"))
+        signed = signed.join(rows_among(own, side, pairs, side), side)
+    pairs = staged(signed.where(F.arrow_udf(_distance, "int")("a_signature", "b_signature") <= most).select("a", "b"))
     sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     checked = pairs
     for side in ("a", "b"):

@@ -53,6 +53,20 @@ def test_different_documents_that_share_an_id_stay(spark, rows):
     assert found.where(F.col("text") == two).count() == 1
 
 
+def test_texts_with_an_id_of_their_own_are_not_written_again(spark, rows, monkeypatch):
+    keep, texts = corpus_pipeline.staged, []
+
+    def staged(df):
+        out = keep(df)
+        texts.extend(out.where("text is not null").collect() if "text" in out.columns else [])
+        return out
+
+    monkeypatch.setattr(corpus_pipeline, "staged", staged)
+    once = table(spark, rows).dropDuplicates(["doc_id"])
+    assert corpus_pipeline.keep_one_of_near_copies(spark, once, "").count() == once.count() - 1
+    assert not texts
+
+
 def test_last_stage_encodes_every_row(spark, rows, tokenizer_dir):
     _, encode = corpus_pipeline.STAGES[-1]
     found = encode(spark, table(spark, rows), "").collect()
